@@ -79,9 +79,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the cluster has cores.
+
+    A sheet stored as one large row group is read by a single task, which then also
+    does all the cell parsing. Inputs stored as many files or row groups already scan
+    in parallel and are returned unchanged, so large inputs pay no extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_sheet(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw wide sheet, every cell as published."""
-    return read_table(spark, folder, "accident_sheet")
+    """The raw wide sheet, every cell as published, spread over the cores."""
+    return spread(read_table(spark, folder, "accident_sheet"))
 
 
 @dataclass(frozen=True)
