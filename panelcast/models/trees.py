@@ -1,0 +1,132 @@
+"""Tree ensembles: a bootstrap random forest and gradient boosting from the mean.
+
+Both train on the encoded inputs assembled into one vector. MLlib bins every input of
+every row into a dense array, so the per-region indicator block (one column per
+region, growing with the data) is not part of the tree inputs; trees see the region
+through its history inputs (mean, last value, lags) instead.
+
+Gradient boosting follows the classic least-squares recipe: start from the training
+label mean, then each round fits a shallow regression tree to the current residuals
+and adds it scaled by the learning rate. MLlib's own boosting gives its first tree
+full weight instead of starting from the mean, so the loop is written here with one
+MLlib tree per round; the working table is checkpointed every few rounds to keep its
+lineage short.
+"""
+
+from __future__ import annotations
+
+import json
+from dataclasses import dataclass, field
+
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import (
+    DecisionTreeRegressionModel,
+    DecisionTreeRegressor,
+    RandomForestRegressionModel,
+    RandomForestRegressor,
+)
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MAX_MLLIB_DEPTH = 30  # deepest tree MLlib grows; stands in for "unlimited"
+
+
+def assemble(df: DataFrame, inputs: list[str], out: str = "features") -> DataFrame:
+    return VectorAssembler(inputCols=inputs, outputCol=out, handleInvalid="keep").transform(df)
+
+
+@dataclass
+class ForestModel:
+    inputs: list[str]
+    model: RandomForestRegressionModel
+
+    def transform(self, df: DataFrame, out: str = "prediction") -> DataFrame:
+        scored = self.model.setPredictionCol(out).transform(assemble(df, self.inputs))
+        return scored.drop("features")
+
+
+def fit_random_forest(
+    train: DataFrame,
+    inputs: list[str],
+    label: str,
+    num_trees: int = 500,
+    max_depth: int = MAX_MLLIB_DEPTH,
+    seed: int = 42,
+) -> ForestModel:
+    """Bootstrap forest; every split considers all inputs; leaves may hold one row."""
+    rf = RandomForestRegressor(
+        featuresCol="features",
+        labelCol=label,
+        numTrees=num_trees,
+        maxDepth=max_depth,
+        minInstancesPerNode=1,
+        featureSubsetStrategy="all",
+        bootstrap=True,
+        subsamplingRate=1.0,
+        seed=seed,
+    )
+    data = assemble(train, inputs).select("features", F.col(label).cast("double").alias(label))
+    return ForestModel(inputs, rf.fit(data))
+
+
+@dataclass
+class BoostedModel:
+    inputs: list[str]
+    base: float
+    rate: float
+    trees: list[DecisionTreeRegressionModel] = field(default_factory=list)
+
+    def transform(self, df: DataFrame, out: str = "prediction") -> DataFrame:
+        data = assemble(df, self.inputs).withColumn(out, F.lit(self.base))
+        for i, tree in enumerate(self.trees):
+            step = f"_t{i}"
+            data = tree.setPredictionCol(step).transform(data)
+            data = data.withColumn(out, F.col(out) + F.lit(self.rate) * F.col(step)).drop(step)
+        return data.drop("features")
+
+    def save(self, path: str) -> None:
+        spark = SparkSession.getActiveSession()
+        meta = {"inputs": self.inputs, "base": self.base, "rate": self.rate, "trees": len(self.trees)}
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(
+            f"{path}/meta"
+        )
+        for i, tree in enumerate(self.trees):
+            tree.write().overwrite().save(f"{path}/trees/{i}")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> BoostedModel:
+        meta = json.loads(spark.read.schema("meta string").json(f"{path}/meta").first()["meta"])
+        trees = [DecisionTreeRegressionModel.load(f"{path}/trees/{i}") for i in range(meta["trees"])]
+        return cls(meta["inputs"], meta["base"], meta["rate"], trees)
+
+
+def fit_gradient_boosting(
+    train: DataFrame,
+    inputs: list[str],
+    label: str,
+    rounds: int = 250,
+    max_depth: int = 2,
+    rate: float = 0.04,
+    seed: int = 42,
+    checkpoint_every: int = 10,
+) -> BoostedModel:
+    """Least-squares boosting from the label mean; see the module notes."""
+    data = assemble(train, inputs).select("features", F.col(label).cast("double").alias("_y"))
+    base = float(data.agg(F.avg("_y")).first()[0])
+    work = data.withColumn("_f", F.lit(base)).checkpoint()
+    model = BoostedModel(inputs, base, rate)
+    for m in range(rounds):
+        residual = work.withColumn("_r", F.col("_y") - F.col("_f"))
+        tree = DecisionTreeRegressor(
+            featuresCol="features", labelCol="_r", maxDepth=max_depth, seed=seed + m
+        ).fit(residual)
+        model.trees.append(tree)
+        work = tree.setPredictionCol("_p").transform(work)
+        work = work.withColumn("_f", F.col("_f") + F.lit(rate) * F.col("_p")).drop("_p")
+        if (m + 1) % checkpoint_every == 0:
+            work = work.checkpoint()
+    return model
+
+
+def load_forest(spark: SparkSession, path: str, inputs: list[str]) -> ForestModel:
+    return ForestModel(inputs, RandomForestRegressionModel.load(path))

@@ -7,12 +7,20 @@ default to the published report settings (latest year 2023, ten rows, and so on)
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import clean, reports, reshape, series, summary, totals
+from panelcast.models import candidates as cands
+from panelcast.models import encoding as enc
+from panelcast.models import evaluation
+from panelcast.models import features as feat
 from panelcast.operators import forecast as fc
+from panelcast.plans import train as train_plan
 from panelcast.plans.prepare import (
+    PANEL_COLUMNS,
     PanelTables,
     base_panel,
     build_panel_from,
@@ -20,6 +28,8 @@ from panelcast.plans.prepare import (
     measures,
     region_lines,
 )
+from panelcast.sources import exports as ex
+from panelcast.sources import store as st
 from panelcast.sources.tables import read_lookups, read_sheet, read_table
 from panelcast.spec import DEFAULT_LAYOUT, YEARS
 
@@ -375,3 +385,167 @@ def stack_series(
     scenarios = read_table(spark, folder, "scenarios").where(F.col("scenario_id") == scenario_id)
     scen = fc.scenario_forecast(base, scenarios, LAST_YEAR)
     return fc.stack_series(actual, base, scen)
+
+
+# ---- stored tables, exports and the relational fact table ---------------------------
+
+
+
+def _store(spark: SparkSession, folder: str, kind: str) -> str:
+    key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+    return st.default_store(spark, f"{kind}-{key}")
+
+
+def profile_table(spark: SparkSession, folder: str) -> DataFrame:
+    return ex.profile_table(read_table(spark, folder, "accident_sheet"))
+
+
+def materialize_if_missing(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The stored panel when panel, summary and totals are all stored; else rebuild all three."""
+    store = store or _store(spark, folder, "panel")
+    names = ["panel", "summary", "totals"]
+    stored = st.read_version(spark, store, names)
+    if stored is None:
+        t = _tables(spark, folder)
+        st.write_version(spark, store, {"panel": t.panel, "summary": t.summary, "totals": t.totals})
+        stored = st.read_version(spark, store, names)
+    return stored["panel"].select(*PANEL_COLUMNS)
+
+
+def csv_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the filtered panel and the forecast as header CSV; return the panel export."""
+    out = out or _store(spark, folder, "export")
+    panel_rows = filter_panel(spark, folder)
+    ex.write_csv(panel_rows, f"{out}/panel")
+    ex.write_csv(recursive_forecast_fixed(spark, folder), f"{out}/forecast")
+    return ex.read_csv(spark, f"{out}/panel", panel_rows.schema)
+
+
+def load_fact_table(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Write the fact table (replacing it), report its constraint breaches, read it back."""
+    path = path or f"{_store(spark, folder, 'fact')}/accidents_state_year"
+    ex.write_fact_table(_tables(spark, folder).panel, path)
+    fact = spark.read.parquet(path)
+    breaches = ex.check_constraints(fact).count()
+    spark.sparkContext.setJobDescription(f"fact table loaded with {breaches} constraint breaches")
+    return fact
+
+
+def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
+    fact = load_fact_table(spark, folder)
+    return ex.check_constraints(fact)
+
+
+def period_totals_sql(spark: SparkSession, folder: str) -> DataFrame:
+    fact = load_fact_table(spark, folder)
+    view = f"fact_{hashlib.sha1(folder.encode()).hexdigest()[:8]}"
+    fact.createOrReplaceTempView(view)
+    return totals.period_totals_sql(spark, view)
+
+
+# ---- model table, encodings and regressors -----------------------------------------
+
+TEST_YEAR = LAST_YEAR
+
+
+def make_features(spark: SparkSession, folder: str) -> DataFrame:
+    return feat.make_features(_tables(spark, folder).panel)
+
+
+def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
+    return feat.point_in_time_features(_tables(spark, folder).panel)
+
+
+def _split(spark: SparkSession, folder: str, test_year: int = TEST_YEAR) -> DataFrame:
+    return feat.time_split(feat.make_features(_tables(spark, folder).panel), test_year)
+
+
+def time_split(spark: SparkSession, folder: str, test_year: int = TEST_YEAR) -> DataFrame:
+    return _split(spark, folder, test_year).select("region", "year", "split")
+
+
+def one_hot_encode(spark: SparkSession, folder: str) -> DataFrame:
+    rows = _split(spark, folder)
+    train = rows.where(F.col("split") == "train")
+    return enc.one_hot_slots(rows, train, list(feat.CATEGORICAL), ["region", "year"])
+
+
+def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
+    rows = _split(spark, folder)
+    encoder = enc.InputEncoder(list(feat.NUMERIC), []).fit(rows.where(F.col("split") == "train"))
+    return enc.standard_scale_rows(rows, encoder, ["region", "year"])
+
+
+def _holdout(spark: SparkSession, folder: str, name: str, **overrides) -> DataFrame:
+    rows = _split(spark, folder).checkpoint()
+    train = rows.where(F.col("split") == "train")
+    test = rows.where(F.col("split") == "test")
+    model = cands.build_model(name, **overrides).fit(train)
+    return model.transform(test).select("region", "year", "accidents", "prediction")
+
+
+def build_model(spark: SparkSession, folder: str, name: str = cands.RIDGE) -> DataFrame:
+    """Holdout predictions of the candidate built by name (unknown names raise)."""
+    return _holdout(spark, folder, name)
+
+
+def ridge_regression(spark: SparkSession, folder: str) -> DataFrame:
+    return _holdout(spark, folder, cands.RIDGE)
+
+
+def random_forest(spark: SparkSession, folder: str) -> DataFrame:
+    return _holdout(spark, folder, cands.RANDOM_FOREST)
+
+
+def gradient_boosting(spark: SparkSession, folder: str) -> DataFrame:
+    return _holdout(spark, folder, cands.GRADIENT_BOOSTING)
+
+
+def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Holdout scores of the model-free predictor 0.5 prev + 0.25 mean2 + 0.25 mean3."""
+    test = _split(spark, folder).where(F.col("split") == "test")
+    scored = fc.FixedLinearPredictor().predict(test)
+    return evaluation.regression_metrics(scored, "fixed")
+
+
+def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    return _training_run(spark, folder).leaderboard
+
+
+def _training_run(spark: SparkSession, folder: str) -> train_plan.TrainingRun:
+    return train_plan.train_and_forecast(_tables(spark, folder).panel, _store(spark, folder, "model"))
+
+
+def train_and_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return _training_run(spark, folder).forecast
+
+
+def forecast_all(spark: SparkSession, folder: str) -> DataFrame:
+    return _training_run(spark, folder).forecast
+
+
+def metrics_record(spark: SparkSession, folder: str) -> DataFrame:
+    store = _store(spark, folder, "model")
+    run = train_plan.train_and_forecast(_tables(spark, folder).panel, store)
+    ptr = st.read_record(spark, f"{store}/{run.version}/pointers", "model string, metrics string").first()
+    return st.read_record(spark, ptr["metrics"], train_plan.METRICS_SCHEMA)
+
+
+def refit_best(spark: SparkSession, folder: str) -> DataFrame:
+    """The refitted winner's predictions on every feature row, with the reported scores."""
+    run = _training_run(spark, folder)
+    rows = feat.make_features(_tables(spark, folder).panel)
+    scored = run.model.transform(rows).select("region", "year", "accidents", "prediction")
+    return scored.crossJoin(F.broadcast(run.metrics.select("selected_model", "rmse")))
+
+
+def load_or_train(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored (or freshly trained) model's metrics record."""
+    _, metrics = train_plan.load_or_train(_tables(spark, folder).panel, _store(spark, folder, "model"))
+    return metrics
+
+
+def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaning, then training and forecasting; stops at the first failing stage."""
+    panel = materialize_if_missing(spark, folder, store=_store(spark, folder, "stages-panel"))
+    return train_plan.train_and_forecast(panel, _store(spark, folder, "stages-model")).forecast
