@@ -52,6 +52,7 @@ def fit_random_forest(
     num_trees: int = 500,
     max_depth: int = MAX_MLLIB_DEPTH,
     seed: int = 42,
+    max_memory_mb: int = 2048,
 ) -> ForestModel:
     """Bootstrap forest; every split considers all inputs; leaves may hold one row."""
     rf = RandomForestRegressor(
@@ -64,6 +65,11 @@ def fit_random_forest(
         bootstrap=True,
         subsamplingRate=1.0,
         seed=seed,
+        # Deep trees: keep each row's node id with the data instead of re-walking the
+        # trees every level, and let each pass split more nodes at once.
+        cacheNodeIds=True,
+        checkpointInterval=10,
+        maxMemoryInMB=max_memory_mb,
     )
     data = assemble(train, inputs).select("features", F.col(label).cast("double").alias(label))
     return ForestModel(inputs, rf.fit(data))

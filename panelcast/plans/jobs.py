@@ -29,6 +29,7 @@ from panelcast.plans.prepare import (
     region_lines,
 )
 from panelcast.sources import exports as ex
+from panelcast.streaming import ingest
 from panelcast.sources import store as st
 from panelcast.sources.tables import read_lookups, read_sheet, read_table
 from panelcast.spec import DEFAULT_LAYOUT, YEARS
@@ -549,3 +550,18 @@ def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaning, then training and forecasting; stops at the first failing stage."""
     panel = materialize_if_missing(spark, folder, store=_store(spark, folder, "stages-panel"))
     return train_plan.train_and_forecast(panel, _store(spark, folder, "stages-model")).forecast
+
+
+# ---- streaming ingestion ------------------------------------------------------------
+
+
+def sheet_ingest_stream(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    lk = read_lookups(spark, folder)
+    store = store or _store(spark, folder, "stream-panel")
+    return ingest.sheet_ingest_stream(spark, ingest.sheet_files(folder), store, lk.aliases, lk.members)
+
+
+def period_totals_stream(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    lk = read_lookups(spark, folder)
+    store = store or _store(spark, folder, "stream-totals")
+    return ingest.period_totals_stream(spark, ingest.sheet_files(folder), store, lk.aliases, lk.members)
