@@ -5,7 +5,7 @@ window can express it. The job keeps one row per region holding its recent value
 a short array, runs one predictor pass per step over all regions at once (no shuffle
 after the seed), collects the step results in an array column, and explodes it once
 at the end. The number of passes is the number of forecast years, whatever the number
-of regions.
+of regions; the per-region state is checkpointed after every step.
 """
 
 from __future__ import annotations
@@ -196,6 +196,11 @@ def recursive_forecast(
                 F.col("_out"), F.array(F.struct(F.col("year").alias("year"), f.alias("forecast")))
             ).alias("_out"),
         )
+        # Each step's inputs are built from the previous step's outputs several times
+        # over; without a cut the optimizer would inline them into expressions that
+        # grow exponentially with the step count. The state is one row per region and
+        # is checkpointed to the shared checkpoint folder.
+        state = state.checkpoint()
     rows = state.select(
         "region", "last_year", "risk_category", "risk_score", F.inline("_out")
     )
