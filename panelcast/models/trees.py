@@ -28,6 +28,8 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.session import cut_lineage
+
 MAX_MLLIB_DEPTH = 30  # deepest tree MLlib grows; stands in for "unlimited"
 
 
@@ -119,7 +121,7 @@ def fit_gradient_boosting(
     """Least-squares boosting from the label mean; see the module notes."""
     data = assemble(train, inputs).select("features", F.col(label).cast("double").alias("_y"))
     base = float(data.agg(F.avg("_y")).first()[0])
-    work = data.withColumn("_f", F.lit(base)).checkpoint()
+    work = cut_lineage(data.withColumn("_f", F.lit(base)))
     model = BoostedModel(inputs, base, rate)
     for m in range(rounds):
         residual = work.withColumn("_r", F.col("_y") - F.col("_f"))
@@ -130,7 +132,7 @@ def fit_gradient_boosting(
         work = tree.setPredictionCol("_p").transform(work)
         work = work.withColumn("_f", F.col("_f") + F.lit(rate) * F.col("_p")).drop("_p")
         if (m + 1) % checkpoint_every == 0:
-            work = work.checkpoint()
+            work = cut_lineage(work)
     return model
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import clip
+from panelcast.session import cut_lineage
 
 FORECAST_COLUMNS = [
     "region",
@@ -200,7 +201,7 @@ def recursive_forecast(
         # over; without a cut the optimizer would inline them into expressions that
         # grow exponentially with the step count. The state is one row per region and
         # is checkpointed to the shared checkpoint folder.
-        state = state.checkpoint()
+        state = cut_lineage(state)
     rows = state.select(
         "region", "last_year", "risk_category", "risk_score", F.inline("_out")
     )

@@ -28,6 +28,7 @@ from panelcast.plans.prepare import (
     measures,
     region_lines,
 )
+from panelcast.session import cut_lineage
 from panelcast.sources import exports as ex
 from panelcast.streaming import ingest
 from panelcast.sources import store as st
@@ -478,7 +479,7 @@ def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _holdout(spark: SparkSession, folder: str, name: str, **overrides) -> DataFrame:
-    rows = _split(spark, folder).checkpoint()
+    rows = cut_lineage(_split(spark, folder))
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
     model = cands.build_model(name, **overrides).fit(train)
