@@ -1,0 +1,231 @@
+"""Extremely randomized trees (Geurts, Ernst and Wehenkel, 2006) grown level by level.
+
+All trees grow together, one depth level per round of Spark jobs, so the work is
+spread over the rows and never gathers a tree's training set in one task:
+
+1. The working table holds one row per (tree, training row) whose node is still open,
+   with the node id. It is joined to the training rows for their inputs and label and
+   hash-partitioned on (tree, node) once; every later step of the level reuses that
+   partitioning, so the level costs one shuffle.
+2. One grouped aggregate gives each open node its row count, label sums and the
+   minimum and maximum of every input.
+3. Each node draws one threshold per non-constant input, uniformly between that
+   minimum and maximum. The draw is a hash of (seed, tree, depth, node, input), so it
+   does not depend on partitioning or retries.
+4. A second aggregate sums the rows and labels on the left of every threshold; the
+   input with the largest variance reduction wins. Nodes with fewer than two rows,
+   constant labels or only constant inputs become leaves predicting their mean.
+5. Rows of split nodes move to their child (a hash of parent and side) and the next
+   working table is written to the shared checkpoint folder.
+
+No bootstrap: every tree sees every training row. Nodes are written per depth as a
+Parquet table; prediction walks all trees down one depth per round and averages the
+leaf values. Each level costs rows x trees x inputs work, so ``num_trees`` and
+``max_depth`` (None: grow until every leaf is pure or a single row) are parameters.
+"""
+
+from __future__ import annotations
+
+import json
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from panelcast.session import new_work_folder
+
+_UNIFORM_BITS = 53
+
+
+def _uniform(*parts: Column) -> Column:
+    """A deterministic draw in [0, 1) from a 64-bit hash of the parts."""
+    h = F.xxhash64(*parts)
+    return F.shiftrightunsigned(h, 64 - _UNIFORM_BITS).cast("double") / float(2**_UNIFORM_BITS)
+
+
+def _child(tree: Column, depth: Column, node: Column, side: Column) -> Column:
+    return F.xxhash64(tree, depth, node, side)
+
+
+@dataclass
+class ExtraTreesModel:
+    inputs: list[str]
+    path: str  # node table, partitioned by depth
+    num_trees: int
+    max_depth: int
+
+    def nodes(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.path)
+
+    def transform(self, df: DataFrame, out: str = "prediction") -> DataFrame:
+        """Average of every tree's leaf value for each row of ``df``."""
+        spark = df.sparkSession
+        work = new_work_folder(spark, "extra-trees-predict")
+        keyed = df.withColumn("_rid", F.monotonically_increasing_id())
+        keyed = keyed.withColumn("_x", F.array(*[F.col(c).cast("double") for c in self.inputs]))
+        base_path = f"{work}/rows"
+        keyed.write.mode("overwrite").parquet(base_path)
+        rows = spark.read.parquet(base_path)
+        trees = spark.range(self.num_trees).select(F.col("id").cast("int").alias("tree"))
+        state = rows.select("_rid", "_x").crossJoin(F.broadcast(trees)).withColumn("node", F.lit(0).cast("long"))
+        nodes = self.nodes(spark)
+        leaves = []
+        for depth in range(self.max_depth + 1):
+            level = nodes.where(F.col("depth") == depth).drop("depth")
+            joined = state.join(level, ["tree", "node"], "inner")
+            leaf_path = f"{work}/leaves/depth={depth}"
+            joined.where(F.col("is_leaf")).select("_rid", "value").write.mode("overwrite").parquet(leaf_path)
+            leaves.append(leaf_path)
+            nxt = joined.where(~F.col("is_leaf")).select(
+                "_rid",
+                "_x",
+                "tree",
+                _child(
+                    F.col("tree"),
+                    F.lit(depth),
+                    F.col("node"),
+                    (F.element_at(F.col("_x"), F.col("feature") + 1) > F.col("threshold")).cast("int"),
+                ).alias("node"),
+            )
+            next_path = f"{work}/state-{depth + 1}"
+            nxt.write.mode("overwrite").parquet(next_path)
+            state = spark.read.parquet(next_path)
+            if state.isEmpty():
+                break
+        values = spark.read.parquet(*leaves).groupBy("_rid").agg(F.avg("value").alias(out))
+        return rows.drop("_x").join(values, "_rid", "left").drop("_rid")
+
+    def save(self, path: str) -> None:
+        spark = SparkSession.getActiveSession()
+        meta = {"inputs": self.inputs, "num_trees": self.num_trees, "max_depth": self.max_depth}
+        spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(f"{path}/meta")
+        self.nodes(spark).write.mode("overwrite").partitionBy("depth").parquet(f"{path}/nodes")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ExtraTreesModel:
+        meta = json.loads(spark.read.schema("meta string").json(f"{path}/meta").first()["meta"])
+        return cls(meta["inputs"], f"{path}/nodes", meta["num_trees"], meta["max_depth"])
+
+
+def fit_extra_trees(
+    train: DataFrame,
+    inputs: list[str],
+    label: str,
+    num_trees: int = 600,
+    seed: int = 42,
+    max_depth: int | None = None,
+    partitions: int | None = None,
+) -> ExtraTreesModel:
+    """Grow ``num_trees`` extremely randomized regression trees; see the module notes."""
+    spark = train.sparkSession
+    work = new_work_folder(spark, "extra-trees")
+    d = len(inputs)
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    base = train.select(
+        F.monotonically_increasing_id().alias("_rid"),
+        F.array(*[F.col(c).cast("double") for c in inputs]).alias("_x"),
+        F.col(label).cast("double").alias("_y"),
+    )
+    base.write.mode("overwrite").parquet(f"{work}/rows")
+    rows = spark.read.parquet(f"{work}/rows")
+    trees = spark.range(num_trees).select(F.col("id").cast("int").alias("tree"))
+    state = rows.select("_rid").crossJoin(F.broadcast(trees)).withColumn("node", F.lit(0).cast("long"))
+    state.write.mode("overwrite").parquet(f"{work}/state-0")
+    state = spark.read.parquet(f"{work}/state-0")
+    nodes_path = f"{work}/nodes"
+    depth = 0
+    while True:
+        level = (
+            state.join(rows, "_rid")
+            .repartition(parts, "tree", "node")
+            .persist()
+        )
+        xs = [F.element_at(F.col("_x"), f + 1) for f in range(d)]
+        stats = level.groupBy("tree", "node").agg(
+            F.count(F.lit(1)).alias("n"),
+            F.sum("_y").alias("sy"),
+            F.sum(F.col("_y") * F.col("_y")).alias("syy"),
+            F.array(*[F.min(x) for x in xs]).alias("lo"),
+            F.array(*[F.max(x) for x in xs]).alias("hi"),
+        )
+        mean = F.col("sy") / F.col("n")
+        var = F.col("syy") / F.col("n") - mean * mean
+        varies = F.exists(F.arrays_zip("lo", "hi"), lambda z: z["hi"] > z["lo"])
+        last_level = max_depth is not None and depth >= max_depth
+        leaf = (F.col("n") < 2) | (var <= F.lit(1e-9) * F.greatest(F.lit(1.0), mean * mean)) | ~varies
+        if last_level:
+            leaf = F.lit(True)
+        thresholds = F.array(
+            *[
+                F.when(
+                    F.col("hi")[f] > F.col("lo")[f],
+                    F.col("lo")[f]
+                    + _uniform(F.lit(seed), F.col("tree"), F.lit(depth), F.col("node"), F.lit(f))
+                    * (F.col("hi")[f] - F.col("lo")[f]),
+                )
+                for f in range(d)
+            ]
+        )
+        decided = stats.select(
+            "tree", "node", "n", "sy", mean.alias("value"), leaf.alias("is_leaf"), thresholds.alias("thr")
+        )
+        split_nodes = decided.where(~F.col("is_leaf")).select("tree", "node", "n", "sy", "thr")
+        with_thr = level.join(split_nodes, ["tree", "node"])
+        left = [F.when(xs[f] <= F.col("thr")[f], 1.0).otherwise(0.0) for f in range(d)]
+        sums = with_thr.groupBy("tree", "node").agg(
+            F.first("n").alias("n"),
+            F.first("sy").alias("sy"),
+            F.first("thr").alias("thr"),
+            F.array(*[F.sum(l) for l in left]).alias("nl"),
+            F.array(*[F.sum(l * F.col("_y")) for l in left]).alias("sl"),
+        )
+        # Variance reduction up to constants: sl^2 / nl + sr^2 / nr, over inputs with a
+        # threshold; the first best input wins ties.
+        scored = F.transform(
+            F.sequence(F.lit(0), F.lit(d - 1)),
+            lambda f: F.struct(
+                F.when(
+                    F.col("thr")[f].isNotNull(),
+                    F.col("sl")[f] * F.col("sl")[f] / F.col("nl")[f]
+                    + (F.col("sy") - F.col("sl")[f]) * (F.col("sy") - F.col("sl")[f])
+                    / (F.col("n") - F.col("nl")[f]),
+                ).alias("score"),
+                (-f).alias("neg_f"),
+            ),
+        )
+        best = F.array_max(F.filter(scored, lambda s: s["score"].isNotNull()))
+        splits = sums.select(
+            "tree",
+            "node",
+            (-best["neg_f"]).cast("int").alias("feature"),
+            F.col("thr")[(-best["neg_f"]).cast("int")].alias("threshold"),
+        )
+        out_nodes = decided.join(splits, ["tree", "node"], "left").select(
+            "tree",
+            "node",
+            "is_leaf",
+            F.when(F.col("is_leaf"), F.col("value")).alias("value"),
+            "feature",
+            "threshold",
+            F.lit(depth).alias("depth"),
+        )
+        out_nodes.write.mode("append").partitionBy("depth").parquet(nodes_path)
+        written = spark.read.parquet(nodes_path).where(F.col("depth") == depth).where(~F.col("is_leaf"))
+        moved = level.join(written.select("tree", "node", "feature", "threshold"), ["tree", "node"]).select(
+            "_rid",
+            "tree",
+            _child(
+                F.col("tree"),
+                F.lit(depth),
+                F.col("node"),
+                (F.element_at(F.col("_x"), F.col("feature") + 1) > F.col("threshold")).cast("int"),
+            ).alias("node"),
+        )
+        next_path = f"{work}/state-{depth + 1}"
+        moved.write.mode("overwrite").parquet(next_path)
+        level.unpersist()
+        state = spark.read.parquet(next_path)
+        depth += 1
+        if state.isEmpty():
+            break
+    return ExtraTreesModel(list(inputs), nodes_path, num_trees, depth)

@@ -503,6 +503,10 @@ def gradient_boosting(spark: SparkSession, folder: str) -> DataFrame:
     return _holdout(spark, folder, cands.GRADIENT_BOOSTING)
 
 
+def extra_trees(spark: SparkSession, folder: str) -> DataFrame:
+    return _holdout(spark, folder, cands.EXTRA_TREES)
+
+
 def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Holdout scores of the model-free predictor 0.5 prev + 0.25 mean2 + 0.25 mean3."""
     test = _split(spark, folder).where(F.col("split") == "test")
@@ -510,16 +514,24 @@ def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.regression_metrics(scored, "fixed")
 
 
-def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
-    return _training_run(spark, folder).leaderboard
+def _training_run(spark: SparkSession, folder: str, reuse: bool = True) -> train_plan.TrainingRun:
+    """The stored training run of this folder's data; trains and stores one if absent."""
+    panel = _tables(spark, folder).panel
+    store = _store(spark, folder, "model")
+    if reuse:
+        stored = train_plan.stored_run(spark, store)
+        if stored is not None:
+            return stored
+    return train_plan.train_and_forecast(panel, store)
 
 
-def _training_run(spark: SparkSession, folder: str) -> train_plan.TrainingRun:
-    return train_plan.train_and_forecast(_tables(spark, folder).panel, _store(spark, folder, "model"))
+def train_and_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the whole modelling job (always trains) and return its forecast."""
+    return _training_run(spark, folder, reuse=False).forecast
 
 
-def train_and_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return _training_run(spark, folder).forecast
+def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    return _training_run(spark, folder).leaderboard
 
 
 def forecast_all(spark: SparkSession, folder: str) -> DataFrame:
@@ -527,10 +539,8 @@ def forecast_all(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def metrics_record(spark: SparkSession, folder: str) -> DataFrame:
-    store = _store(spark, folder, "model")
-    run = train_plan.train_and_forecast(_tables(spark, folder).panel, store)
-    ptr = st.read_record(spark, f"{store}/{run.version}/pointers", "model string, metrics string").first()
-    return st.read_record(spark, ptr["metrics"], train_plan.METRICS_SCHEMA)
+    """The run record as written by the modelling job, read back with its fixed schema."""
+    return _training_run(spark, folder).metrics
 
 
 def refit_best(spark: SparkSession, folder: str) -> DataFrame:
