@@ -135,11 +135,9 @@ def fit_extra_trees(
     nodes_path = f"{work}/nodes"
     depth = 0
     while True:
-        level = (
-            state.join(rows, "_rid")
-            .repartition(parts, "tree", "node")
-            .persist()
-        )
+        # Only the narrow (row, tree, node) state is shuffled; inputs and labels are
+        # joined after it (broadcast when the planner measures them as small).
+        level = state.repartition(parts, "tree", "node").join(rows, "_rid").persist()
         xs = [F.element_at(F.col("_x"), f + 1) for f in range(d)]
         stats = level.groupBy("tree", "node").agg(
             F.count(F.lit(1)).alias("n"),
@@ -210,7 +208,12 @@ def fit_extra_trees(
             F.lit(depth).alias("depth"),
         )
         out_nodes.write.mode("append").partitionBy("depth").parquet(nodes_path)
-        written = spark.read.parquet(nodes_path).where(F.col("depth") == depth).where(~F.col("is_leaf"))
+        written = spark.read.parquet(f"{nodes_path}/depth={depth}").where(~F.col("is_leaf"))
+        open_nodes = written.count()
+        if open_nodes == 0:
+            level.unpersist()
+            depth += 1
+            break
         moved = level.join(written.select("tree", "node", "feature", "threshold"), ["tree", "node"]).select(
             "_rid",
             "tree",
@@ -226,6 +229,4 @@ def fit_extra_trees(
         level.unpersist()
         state = spark.read.parquet(next_path)
         depth += 1
-        if state.isEmpty():
-            break
     return ExtraTreesModel(list(inputs), nodes_path, num_trees, depth)
