@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.session import cut_lineage
+
 _SHIFT = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
@@ -37,6 +39,10 @@ def ordered_position(
             "_local": F.col("_mid") - F.shiftleft(F.shiftright(F.col("_mid"), _SHIFT), _SHIFT),
         }
     )
+    # Range bounds come from a sample taken each time the exchange is planned; both
+    # branches below must see the same partitioning, so the tagged rows are written
+    # once to the checkpoint folder and read by both.
+    tagged = cut_lineage(tagged)
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))

@@ -165,3 +165,183 @@ def with_panel(select: str) -> str:
 PANEL_SQL = with_panel("SELECT * FROM panel")
 SUMMARY_SQL = with_panel("SELECT * EXCLUDE (from_zero) FROM summary")
 PERIOD_TOTALS_SQL = with_panel("SELECT * FROM totals")
+
+
+def _unpivot_kept() -> str:
+    parts = [
+        f"SELECT row_id, region, {y} AS year, {_num(f'accidents_{y}')} AS accidents, "
+        f"{_num(f'ranking_{y}')} AS ranking FROM named"
+        for y in YEARS
+    ]
+    return " UNION ALL ".join(parts)
+
+
+# Cleaning steps.
+DROP_NON_ENTITY_ROWS_SQL = with_panel("SELECT row_id, region_name FROM kept")
+NORMALIZE_NAMES_SQL = with_panel("SELECT row_id, region_name AS raw_name, region FROM named")
+PARSE_NUMBERS_SQL = "SELECT row_id, column_name, cell, " + _num("cell") + " AS value FROM (" + " UNION ALL ".join(
+    f"SELECT row_id, '{c}' AS column_name, {c} AS cell FROM accident_sheet"
+    for c in [f"accidents_{y}" for y in YEARS] + [f"ranking_{y}" for y in YEARS]
+) + ")"
+CLASSIFY_ENTITIES_SQL = with_panel(
+    "SELECT DISTINCT region, CASE WHEN region IN (SELECT name FROM territory_members) "
+    "THEN 'Union Territory' ELSE 'State' END AS region_type FROM named"
+)
+UNPIVOT_PERIODS_SQL = with_panel(
+    f"SELECT row_id, region, CAST(year AS INTEGER) AS year, accidents, ranking FROM ({_unpivot_kept()})"
+)
+JOIN_MEASURES_SQL = with_panel(
+    "SELECT region, CAST(year AS INTEGER) AS year, acc AS accidents, rnk AS ranking FROM long_rows"
+)
+DROP_MISSING_VALUES_SQL = with_panel("SELECT region, year, accidents, ranking FROM rows")
+PIVOT_PERIODS_SQL = with_panel("SELECT region, region_type, y2019, y2020, y2021, y2022, y2023 FROM wide")
+
+# Per-region series.
+PERIOD_CHANGE_SQL = with_panel(
+    "SELECT region, year, accidents, prev_year_accidents, yoy_change, yoy_pct_change FROM base"
+)
+ROLLING_MEAN_SQL = with_panel("SELECT region, year, rolling_2yr_avg, rolling_3yr_avg FROM base")
+LAGGED_ROLLING_MEAN_SQL = with_panel(
+    "SELECT region, year, avg(accidents) OVER (w ROWS BETWEEN 2 PRECEDING AND 1 PRECEDING) AS lag_2_avg, "
+    "avg(accidents) OVER (w ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) AS lag_3_avg FROM rows "
+    "WINDOW w AS (PARTITION BY region ORDER BY year)"
+)
+SHARE_OF_TOTAL_SQL = with_panel("SELECT region, year, total_accidents, national_share_pct FROM base")
+SAFE_GROWTH_SQL = with_panel(
+    "SELECT region, year, least(greatest(coalesce(yoy_pct_change, 0.0), -80.0), 120.0) "
+    "AS yoy_pct_change_safe FROM base"
+)
+ENTITY_EXTREMES_SQL = with_panel(
+    "SELECT region, peak_year, peak_accidents, lowest_year, lowest_accidents FROM wide"
+)
+TREND_DIRECTION_SQL = with_panel(
+    "SELECT b.region, b.year, b.trend_direction, s.trend_direction AS summary_trend "
+    "FROM base b JOIN summary s USING (region)"
+)
+TOP_N_PER_PERIOD_SQL = with_panel(
+    "SELECT year AS accident_year, CAST(r AS INTEGER) AS accident_rank, region AS state_name, accidents "
+    "FROM (SELECT *, dense_rank() OVER (PARTITION BY year ORDER BY accidents DESC) AS r FROM rows) "
+    "WHERE r <= 3"
+)
+
+# Summary pieces.
+LATEST_CHANGE_SQL = with_panel(
+    "SELECT region, latest_accidents, change_2022_2023, pct_change_2022_2023 FROM summary"
+)
+SPAN_MEAN_TOTAL_SQL = with_panel("SELECT region, avg_accidents, total_accidents FROM summary")
+CAGR_SQL = with_panel("SELECT region, cagr_pct FROM summary")
+ATTACH_LATEST_SQL = with_panel("SELECT region, latest_ranking, latest_share_pct FROM summary")
+RISK_SCORE_SQL = with_panel("SELECT region, risk_score FROM summary")
+RISK_CATEGORY_SQL = with_panel("SELECT region, risk_score, risk_category FROM summary")
+ATTACH_RISK_SQL = with_panel("SELECT region, year, accidents, risk_score, risk_category FROM panel")
+
+# Reports.
+GROWTH_VOLUME_MATRIX_SQL = with_panel(
+    "SELECT region, pct_change_2022_2023, latest_accidents, latest_share_pct, risk_category, "
+    "CAST(sign(pct_change_2022_2023) AS INTEGER) AS growth_sign FROM summary"
+)
+COVERAGE_STATS_SQL = with_panel(
+    "SELECT min(year) AS first_year, max(year) AS last_year, count(DISTINCT region) AS regions, "
+    "count(*) AS rows FROM panel"
+)
+FILTER_PANEL_SQL = with_panel(
+    "SELECT * FROM panel WHERE year IN (2021, 2022, 2023) AND risk_category IN ('High', 'Moderate')"
+)
+TOP_BY_VOLUME_SQL = with_panel(
+    "SELECT region AS state_name, region_type, accidents, ranking, national_share_pct, risk_category, "
+    "risk_score FROM panel WHERE year = 2023 ORDER BY accidents DESC, region LIMIT 10"
+)
+TOP_BY_CHANGE_SQL = with_panel(
+    "SELECT region AS state_name, accidents AS accidents_2023, prev_year_accidents AS accidents_2022, "
+    "yoy_change, yoy_pct_change, risk_category FROM panel WHERE year = 2023 "
+    "ORDER BY yoy_change DESC NULLS LAST, region LIMIT 10"
+)
+DECLINERS_SQL = with_panel(
+    "SELECT row_number() OVER (ORDER BY yoy_change, region) AS position, region AS state_name, "
+    "accidents AS accidents_2023, prev_year_accidents AS accidents_2022, yoy_change, yoy_pct_change "
+    "FROM panel WHERE year = 2023 AND yoy_change < 0"
+)
+ENTITY_HISTORY_SQL = with_panel(
+    "SELECT region AS state_name, year AS accident_year, accidents, yoy_change, yoy_pct_change, "
+    "rolling_2yr_avg, rolling_3yr_avg, ranking FROM panel WHERE region = 'Velmora'"
+)
+CATEGORY_DISTRIBUTION_SQL = with_panel(
+    "SELECT risk_category, count(DISTINCT region) AS regions, "
+    "count(DISTINCT region) * 100.0 / (SELECT count(DISTINCT region) FROM summary) AS pct "
+    "FROM summary GROUP BY risk_category"
+)
+CONTRIBUTION_HIERARCHY_SQL = with_panel(
+    "SELECT 2 AS level, risk_category, region, latest_accidents AS value FROM summary "
+    "UNION ALL SELECT 1, risk_category, NULL, CAST(sum(latest_accidents) AS BIGINT) FROM summary "
+    "GROUP BY risk_category "
+    "UNION ALL SELECT 0, NULL, NULL, CAST(sum(latest_accidents) AS BIGINT) FROM summary"
+)
+PRIORITY_TABLE_SQL = with_panel(
+    "SELECT row_number() OVER (ORDER BY risk_score DESC NULLS LAST, latest_accidents DESC NULLS LAST, "
+    "region) AS priority_rank, region, latest_accidents, change_2022_2023, pct_change_2022_2023, "
+    "latest_share_pct, risk_score, risk_category FROM summary"
+)
+PRIORITY_KPIS_SQL = with_panel(
+    "SELECT (SELECT region FROM summary WHERE risk_score IS NOT NULL "
+    "ORDER BY risk_score DESC, region LIMIT 1) AS top_region, "
+    "(SELECT max(risk_score) FROM summary) AS top_score, "
+    "count(DISTINCT region) FILTER (WHERE trend_direction = 'Increasing') AS increasing_regions, "
+    "count(DISTINCT region) FILTER (WHERE pct_change_2022_2023 < 0) AS negative_growth_regions "
+    "FROM summary"
+)
+RECOMMENDATION_SQL = with_panel(
+    "SELECT region, rule, CASE rule WHEN 1 THEN 'immediate priority' WHEN 2 THEN 'keep close watch' "
+    "WHEN 3 THEN 'investigate increase' ELSE 'routine monitoring' END AS label, "
+    "region || ': ' || CASE rule WHEN 1 THEN 'immediate priority' WHEN 2 THEN 'keep close watch' "
+    "WHEN 3 THEN 'investigate increase' ELSE 'routine monitoring' END AS message FROM ("
+    "SELECT region, CAST(CASE "
+    "WHEN risk_category IN ('High', 'Very High') AND trend_direction = 'Increasing' THEN 1 "
+    "WHEN risk_category IN ('High', 'Very High') AND trend_direction = 'Decreasing' THEN 2 "
+    "WHEN pct_change_2022_2023 > 10 OR coalesce(from_zero, false) THEN 3 ELSE 4 END AS INTEGER) AS rule "
+    "FROM summary)"
+)
+ENTITY_VS_AVERAGE_SQL = with_panel(
+    "SELECT year, accidents, region_average FROM (SELECT region, year, accidents, "
+    "avg(accidents) OVER (PARTITION BY year) AS region_average FROM rows) WHERE region = 'Velmora'"
+)
+ATTACH_COORDINATES_SQL = with_panel(
+    "SELECT s.region, c.lat, c.lon, s.latest_accidents, s.risk_category "
+    "FROM summary s JOIN region_coordinates c ON c.name = s.region"
+)
+ACTION_PLAYBOOK_SQL = with_panel(
+    "SELECT s.region, s.risk_category, p.step, p.action FROM summary s "
+    "LEFT JOIN (SELECT DISTINCT risk_category, step, action FROM action_playbook) p "
+    "ON p.risk_category = s.risk_category"
+)
+PERIOD_SNAPSHOT_SQL = with_panel(
+    "SELECT p.region, p.region_type, p.accidents, p.trend_direction AS year_trend, s.latest_accidents, "
+    "s.change_2022_2023, s.pct_change_2022_2023, s.latest_share_pct, s.risk_score, s.risk_category, "
+    "s.trend_direction AS summary_trend, s.latest_ranking FROM panel p "
+    "LEFT JOIN summary s ON s.region = p.region AND s.region_type = p.region_type WHERE p.year = 2023"
+)
+TOP_BY_GROWTH_SQL = with_panel(
+    "SELECT region, pct_change_2022_2023, latest_accidents, risk_category FROM summary "
+    "ORDER BY pct_change_2022_2023 DESC NULLS LAST, region LIMIT 12"
+)
+FORECAST_BANDS_SQL = with_panel(
+    "SELECT region, year, h, pred, CAST(greatest(0, round_even(pred - band, 0)) AS BIGINT) AS lower, "
+    "CAST(greatest(greatest(0, round_even(pred - band, 0)), round_even(pred + band, 0)) AS BIGINT) AS upper "
+    "FROM (SELECT region, year, CAST(h AS INTEGER) AS h, accidents AS pred, "
+    "greatest(1834.92 * (1 + 0.12 * h), 0.06 * accidents) AS band "
+    "FROM rows, range(1, 6) t(h))"
+)
+
+# Decimal rounding half away from zero is done in integer arithmetic (all values are
+# non-negative counts), because DuckDB divides decimals as doubles.
+PERIOD_TOTALS_SQL_SQL = with_panel(
+    "SELECT year AS accident_year, CAST(sum(accidents) AS BIGINT) AS total_accidents, "
+    "CAST(CAST((sum(accidents) * 200 + count(*)) // (2 * count(*)) AS DECIMAL(38, 0)) * 0.01 "
+    "AS DECIMAL(18, 2)) AS avg_accidents_per_region FROM panel GROUP BY year"
+)
+CATEGORY_CONTRIBUTION_SQL = with_panel(
+    "SELECT risk_category, regions, total_accidents, "
+    "CAST(CAST((total_accidents * 20000 + grand) // (2 * grand) AS DECIMAL(38, 0)) * 0.01 "
+    "AS DECIMAL(18, 2)) AS contribution_pct FROM ("
+    "SELECT risk_category, count(*) AS regions, CAST(sum(accidents) AS BIGINT) AS total_accidents, "
+    "sum(sum(accidents)) OVER () AS grand FROM panel WHERE year = 2023 GROUP BY risk_category)"
+)
