@@ -54,7 +54,7 @@ def fit_random_forest(
     num_trees: int = 500,
     max_depth: int = MAX_MLLIB_DEPTH,
     seed: int = 42,
-    max_memory_mb: int = 512,
+    max_memory_mb: int = 256,
 ) -> ForestModel:
     """Bootstrap forest; every split considers all inputs; leaves may hold one row."""
     rf = RandomForestRegressor(
