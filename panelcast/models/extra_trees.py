@@ -33,6 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.session import new_work_folder
+from panelcast.sources.store import remove_own
 
 _UNIFORM_BITS = 53
 
@@ -89,6 +90,8 @@ class ExtraTreesModel:
             )
             next_path = f"{work}/state-{depth + 1}"
             nxt.write.mode("overwrite").parquet(next_path)
+            if depth > 0:
+                remove_own(spark, f"{work}/state-{depth}")
             state = spark.read.parquet(next_path)
             if state.isEmpty():
                 break
@@ -227,6 +230,8 @@ def fit_extra_trees(
         next_path = f"{work}/state-{depth + 1}"
         moved.write.mode("overwrite").parquet(next_path)
         level.unpersist()
+        # The previous level's state was written by this loop and is no longer read.
+        remove_own(spark, f"{work}/state-{depth}")
         state = spark.read.parquet(next_path)
         depth += 1
     return ExtraTreesModel(list(inputs), nodes_path, num_trees, depth)
