@@ -4,9 +4,7 @@ All trees grow together, one depth level per round of Spark jobs, so the work is
 spread over the rows and never gathers a tree's training set in one task:
 
 1. The working table holds one row per (tree, training row) whose node is still open,
-   with the node id. It is joined to the training rows for their inputs and label and
-   hash-partitioned on (tree, node) once; every later step of the level reuses that
-   partitioning, so the level costs one shuffle.
+   with the node id, and is joined to the training rows for their inputs and label.
 2. One grouped aggregate gives each open node its row count, label sums and the
    minimum and maximum of every input.
 3. Each node draws one threshold per non-constant input, uniformly between that
@@ -117,13 +115,11 @@ def fit_extra_trees(
     num_trees: int = 600,
     seed: int = 42,
     max_depth: int | None = None,
-    partitions: int | None = None,
 ) -> ExtraTreesModel:
     """Grow ``num_trees`` extremely randomized regression trees; see the module notes."""
     spark = train.sparkSession
     work = new_work_folder(spark, "extra-trees")
     d = len(inputs)
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     base = train.select(
         F.monotonically_increasing_id().alias("_rid"),
         F.array(*[F.col(c).cast("double") for c in inputs]).alias("_x"),
@@ -138,9 +134,11 @@ def fit_extra_trees(
     nodes_path = f"{work}/nodes"
     depth = 0
     while True:
-        # Only the narrow (row, tree, node) state is shuffled; inputs and labels are
-        # joined after it (broadcast when the planner measures them as small).
-        level = state.repartition(parts, "tree", "node").join(rows, "_rid").persist()
+        # No repartition on (tree, node): a root node holds every training row, so
+        # hashing on it would send a whole tree's rows to one task. Node statistics
+        # are partial aggregates instead, and the per-node tables are joined back by
+        # broadcast when small (few, large nodes) or by a skew-aware shuffle join.
+        level = state.join(rows, "_rid").persist()
         xs = [F.element_at(F.col("_x"), f + 1) for f in range(d)]
         stats = level.groupBy("tree", "node").agg(
             F.count(F.lit(1)).alias("n"),
