@@ -113,3 +113,21 @@ def control_total_check(
         .withColumn("matches", F.col("difference") == 0)
         .select("year", "published_total", "computed_total", "difference", "matches")
     )
+
+
+def region_type_totals(panel: DataFrame) -> DataFrame:
+    """Yearly totals per region type with each type's two-decimal share of the year.
+
+    Both aggregates are partial; the per-year grand total has one row per year and is
+    joined back by broadcast.
+    """
+    per_type = panel.groupBy("year", "region_type").agg(
+        F.sum("accidents").alias("total_accidents"),
+        F.count(F.lit(1)).alias("regions"),
+    )
+    per_year = panel.groupBy("year").agg(F.sum("accidents").alias("_year_total"))
+    return (
+        per_type.join(F.broadcast(per_year), "year")
+        .withColumn("share_pct", percent_change("total_accidents", "_year_total"))
+        .select("year", "region_type", "regions", "total_accidents", "share_pct")
+    )

@@ -345,3 +345,10 @@ CATEGORY_CONTRIBUTION_SQL = with_panel(
     "SELECT risk_category, count(*) AS regions, CAST(sum(accidents) AS BIGINT) AS total_accidents, "
     "sum(sum(accidents)) OVER () AS grand FROM panel WHERE year = 2023 GROUP BY risk_category)"
 )
+
+REGION_TYPE_TOTALS_SQL = with_panel(
+    "SELECT year, region_type, count(*) AS regions, CAST(sum(accidents) AS BIGINT) AS total_accidents, "
+    "CASE WHEN sum(sum(accidents)) OVER (PARTITION BY year) <> 0 THEN "
+    + _r2("sum(accidents) / sum(sum(accidents)) OVER (PARTITION BY year) * 100")
+    + " END AS share_pct FROM panel GROUP BY year, region_type"
+)

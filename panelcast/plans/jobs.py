@@ -178,6 +178,11 @@ def period_totals_approx(spark: SparkSession, folder: str, accuracy: int = 10_00
     return totals.period_totals(base, approx_accuracy=accuracy)
 
 
+def region_type_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly totals and shares of States and Union Territories."""
+    return totals.region_type_totals(_tables(spark, folder).panel)
+
+
 def control_total_check(spark: SparkSession, folder: str) -> DataFrame:
     sheet = read_sheet(spark, folder)
     return totals.control_total_check(sheet, _tables(spark, folder).totals)

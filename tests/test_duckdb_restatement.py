@@ -42,6 +42,7 @@ PAIRS = {
     "top_by_growth": D.TOP_BY_GROWTH_SQL,
     "category_contribution": D.CATEGORY_CONTRIBUTION_SQL,
     "period_totals_sql": D.PERIOD_TOTALS_SQL_SQL,
+    "region_type_totals": D.REGION_TYPE_TOTALS_SQL,
 }
 
 
