@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.session import new_work_folder
-from panelcast.sources.store import remove_own
+from panelcast.sources.store import path_exists, remove_own
 
 _UNIFORM_BITS = 53
 
@@ -54,9 +54,11 @@ class ExtraTreesModel:
     max_depth: int
 
     def nodes(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
+        # The leaf flag is a partition column, discovered from folder names as text.
+        nodes = spark.read.parquet(self.path)
+        return nodes.withColumn("is_leaf", F.col("is_leaf").cast("boolean"))
 
-    def transform(self, df: DataFrame, out: str = "prediction") -> DataFrame:
+    def transform(self, df: DataFrame, out_col: str = "prediction") -> DataFrame:
         """Average of every tree's leaf value for each row of ``df``."""
         spark = df.sparkSession
         work = new_work_folder(spark, "extra-trees-predict")
@@ -72,35 +74,36 @@ class ExtraTreesModel:
         for depth in range(self.max_depth + 1):
             level = nodes.where(F.col("depth") == depth).drop("depth")
             joined = state.join(level, ["tree", "node"], "inner")
-            leaf_path = f"{work}/leaves/depth={depth}"
-            joined.where(F.col("is_leaf")).select("_rid", "value").write.mode("overwrite").parquet(leaf_path)
-            leaves.append(leaf_path)
-            nxt = joined.where(~F.col("is_leaf")).select(
+            go_right = (F.element_at(F.col("_x"), F.col("feature") + 1) > F.col("threshold")).cast("int")
+            step = joined.select(
                 "_rid",
-                "_x",
                 "tree",
-                _child(
-                    F.col("tree"),
-                    F.lit(depth),
-                    F.col("node"),
-                    (F.element_at(F.col("_x"), F.col("feature") + 1) > F.col("threshold")).cast("int"),
-                ).alias("node"),
+                F.when(F.col("is_leaf"), F.lit("leaf")).otherwise(F.lit("next")).alias("kind"),
+                F.when(F.col("is_leaf"), F.col("value")).alias("value"),
+                F.when(~F.col("is_leaf"), F.col("_x")).alias("_x"),
+                F.when(~F.col("is_leaf"), _child(F.col("tree"), F.lit(depth), F.col("node"), go_right)).alias(
+                    "node"
+                ),
             )
-            next_path = f"{work}/state-{depth + 1}"
-            nxt.write.mode("overwrite").parquet(next_path)
+            # One job per level: leaf values and the rows moving down are written
+            # together, split by a partition column.
+            out = f"{work}/level-{depth}"
+            step.write.mode("overwrite").partitionBy("kind").parquet(out)
+            if path_exists(spark, f"{out}/kind=leaf"):
+                leaves.append(f"{out}/kind=leaf")
             if depth > 0:
-                remove_own(spark, f"{work}/state-{depth}")
-            state = spark.read.parquet(next_path)
-            if state.isEmpty():
+                remove_own(spark, f"{work}/level-{depth - 1}/kind=next")
+            if not path_exists(spark, f"{out}/kind=next"):
                 break
-        values = spark.read.parquet(*leaves).groupBy("_rid").agg(F.avg("value").alias(out))
+            state = spark.read.parquet(f"{out}/kind=next").select("_rid", "_x", "tree", "node")
+        values = spark.read.parquet(*leaves).groupBy("_rid").agg(F.avg("value").alias(out_col))
         return rows.drop("_x").join(values, "_rid", "left").drop("_rid")
 
     def save(self, path: str) -> None:
         spark = SparkSession.getActiveSession()
         meta = {"inputs": self.inputs, "num_trees": self.num_trees, "max_depth": self.max_depth}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").write.mode("overwrite").json(f"{path}/meta")
-        self.nodes(spark).write.mode("overwrite").partitionBy("depth").parquet(f"{path}/nodes")
+        self.nodes(spark).write.mode("overwrite").partitionBy("depth", "is_leaf").parquet(f"{path}/nodes")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ExtraTreesModel:
@@ -208,13 +211,15 @@ def fit_extra_trees(
             "threshold",
             F.lit(depth).alias("depth"),
         )
-        out_nodes.write.mode("append").partitionBy("depth").parquet(nodes_path)
-        written = spark.read.parquet(f"{nodes_path}/depth={depth}").where(~F.col("is_leaf"))
-        open_nodes = written.count()
-        if open_nodes == 0:
+        # Partitioned by leaf flag too, so whether any node stays open is a listing of
+        # the written folders rather than another job.
+        out_nodes.write.mode("append").partitionBy("depth", "is_leaf").parquet(nodes_path)
+        split_path = f"{nodes_path}/depth={depth}/is_leaf=false"
+        if not path_exists(spark, split_path):
             level.unpersist()
             depth += 1
             break
+        written = spark.read.parquet(split_path)
         moved = level.join(written.select("tree", "node", "feature", "threshold"), ["tree", "node"]).select(
             "_rid",
             "tree",
