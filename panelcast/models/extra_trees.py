@@ -27,11 +27,12 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.session import new_work_folder
-from panelcast.sources.store import path_exists, remove_own
+from panelcast.sources.store import folder_bytes, path_exists, remove_own
 
 _UNIFORM_BITS = 53
 
@@ -42,6 +43,20 @@ def _uniform(*parts: Column) -> Column:
     return F.shiftrightunsigned(h, 64 - _UNIFORM_BITS).cast("double") / float(2**_UNIFORM_BITS)
 
 
+_UNITS = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast join threshold in bytes (-1 when broadcasting is off)."""
+    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760b")).strip().lower()
+    digits = text.rstrip("bkmg")
+    unit = text[len(digits):] or "b"
+    try:
+        return int(digits) * _UNITS.get(unit, 1)
+    except ValueError:
+        return -1
+
+
 def _child(tree: Column, depth: Column, node: Column, side: Column) -> Column:
     return F.xxhash64(tree, depth, node, side)
 
@@ -130,6 +145,11 @@ def fit_extra_trees(
     )
     base.write.mode("overwrite").parquet(f"{work}/rows")
     rows = spark.read.parquet(f"{work}/rows")
+    # Broadcast the training rows only under the session's broadcast limit, measured
+    # on the written files.
+    limit = _broadcast_limit(spark)
+    # Compressed files expand in memory; a factor of four keeps the estimate safe.
+    small_rows = limit > 0 and 4 * folder_bytes(spark, f"{work}/rows") <= limit
     trees = spark.range(num_trees).select(F.col("id").cast("int").alias("tree"))
     state = rows.select("_rid").crossJoin(F.broadcast(trees)).withColumn("node", F.lit(0).cast("long"))
     state.write.mode("overwrite").parquet(f"{work}/state-0")
@@ -141,7 +161,12 @@ def fit_extra_trees(
         # hashing on it would send a whole tree's rows to one task. Node statistics
         # are partial aggregates instead, and the per-node tables are joined back by
         # broadcast when small (few, large nodes) or by a skew-aware shuffle join.
-        level = state.join(rows, "_rid").persist()
+        # The level is read three times: with broadcast rows each read is a cheap
+        # lookup and is simply repeated; otherwise the joined level is cached once.
+        if small_rows:
+            level = state.join(F.broadcast(rows), "_rid")
+        else:
+            level = state.join(rows, "_rid").persist(StorageLevel.MEMORY_AND_DISK)
         xs = [F.element_at(F.col("_x"), f + 1) for f in range(d)]
         stats = level.groupBy("tree", "node").agg(
             F.count(F.lit(1)).alias("n"),
