@@ -33,6 +33,34 @@ from panelcast.session import cut_lineage
 MAX_MLLIB_DEPTH = 30  # deepest tree MLlib grows; stands in for "unlimited"
 
 
+def split_memory_budget_mb(spark: SparkSession, share: float = 0.25) -> int:
+    """Per-task memory for split statistics: a share of the heap over concurrent tasks.
+
+    Deep forests split many nodes per pass when this is large, so fewer passes over
+    the data are needed; MLlib's fixed default (256 MB) is kept as the lower bound only
+    when the heap can hold it.
+    """
+    conf = spark.sparkContext.getConf()
+    local = spark.sparkContext.master.startswith("local")
+    key = "spark.driver.memory" if local else "spark.executor.memory"
+    heap_mb = _memory_mb(conf.get(key, "1g"))
+    cores = int(conf.get("spark.executor.cores", "0") or 0) if not local else 0
+    cores = cores or spark.sparkContext.defaultParallelism
+    budget = int(heap_mb * share / max(cores, 1))
+    return max(16, min(budget, 4096))
+
+
+def _memory_mb(text: str) -> int:
+    """Size of a JVM memory setting such as '16g' or '512m' in MiB."""
+    t = text.strip().lower()
+    units = {"k": 1 / 1024, "m": 1, "g": 1024, "t": 1024 * 1024}
+    if t and t[-1] == "b":
+        t = t[:-1]
+    if t and t[-1] in units:
+        return int(float(t[:-1]) * units[t[-1]])
+    return int(int(t) / (1 << 20))
+
+
 def assemble(df: DataFrame, inputs: list[str], out: str = "features") -> DataFrame:
     return VectorAssembler(inputCols=inputs, outputCol=out, handleInvalid="keep").transform(df)
 
@@ -54,9 +82,11 @@ def fit_random_forest(
     num_trees: int = 500,
     max_depth: int = MAX_MLLIB_DEPTH,
     seed: int = 42,
-    max_memory_mb: int = 256,
+    max_memory_mb: int | None = None,
 ) -> ForestModel:
     """Bootstrap forest; every split considers all inputs; leaves may hold one row."""
+    if max_memory_mb is None:
+        max_memory_mb = split_memory_budget_mb(train.sparkSession)
     rf = RandomForestRegressor(
         featuresCol="features",
         labelCol=label,
