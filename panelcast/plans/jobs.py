@@ -26,7 +26,6 @@ from panelcast.plans.prepare import (
     build_panel_from,
     clean_lines,
     measures,
-    region_lines,
 )
 from panelcast.session import cut_lineage
 from panelcast.sources import exports as ex
