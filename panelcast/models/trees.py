@@ -18,6 +18,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (
     DecisionTreeRegressionModel,
@@ -153,16 +154,30 @@ def fit_gradient_boosting(
     base = float(data.agg(F.avg("_y")).first()[0])
     work = cut_lineage(data.withColumn("_f", F.lit(base)))
     model = BoostedModel(inputs, base, rate)
+    stale = None
     for m in range(rounds):
         residual = work.withColumn("_r", F.col("_y") - F.col("_f"))
         tree = DecisionTreeRegressor(
             featuresCol="features", labelCol="_r", maxDepth=max_depth, seed=seed + m
         ).fit(residual)
         model.trees.append(tree)
-        work = tree.setPredictionCol("_p").transform(work)
-        work = work.withColumn("_f", F.col("_f") + F.lit(rate) * F.col("_p")).drop("_p")
+        # The fit above has materialised this round's table; the previous one can go.
+        if stale is not None:
+            stale.unpersist()
+        nxt = tree.setPredictionCol("_p").transform(work)
+        nxt = nxt.withColumn("_f", F.col("_f") + F.lit(rate) * F.col("_p")).drop("_p")
         if (m + 1) % checkpoint_every == 0:
-            work = cut_lineage(work)
+            nxt = cut_lineage(nxt)
+        else:
+            # Cached so each fit's passes read the running predictions instead of
+            # replaying up to ``checkpoint_every`` tree evaluations per row.
+            nxt = nxt.persist(StorageLevel.MEMORY_AND_DISK)
+        stale = work if work.is_cached else None
+        work = nxt
+    if stale is not None:
+        stale.unpersist()
+    if work.is_cached:
+        work.unpersist()
     return model
 
 
