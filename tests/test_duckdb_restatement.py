@@ -43,6 +43,21 @@ PAIRS = {
     "category_contribution": D.CATEGORY_CONTRIBUTION_SQL,
     "period_totals_sql": D.PERIOD_TOTALS_SQL_SQL,
     "region_type_totals": D.REGION_TYPE_TOTALS_SQL,
+    "drop_missing_values": D.DROP_MISSING_VALUES_SQL,
+    "period_change": D.PERIOD_CHANGE_SQL,
+    "rolling_mean": D.ROLLING_MEAN_SQL,
+    "share_of_total": D.SHARE_OF_TOTAL_SQL,
+    "latest_change": D.LATEST_CHANGE_SQL,
+    "span_mean_total": D.SPAN_MEAN_TOTAL_SQL,
+    "cagr": D.CAGR_SQL,
+    "attach_latest": D.ATTACH_LATEST_SQL,
+    "risk_score": D.RISK_SCORE_SQL,
+    "risk_category": D.RISK_CATEGORY_SQL,
+    "attach_risk": D.ATTACH_RISK_SQL,
+    "coverage_stats": D.COVERAGE_STATS_SQL,
+    "entity_history": D.ENTITY_HISTORY_SQL,
+    "entity_vs_average": D.ENTITY_VS_AVERAGE_SQL,
+    "forecast_bands": D.FORECAST_BANDS_SQL,
 }
 
 
