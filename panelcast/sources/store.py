@@ -1,14 +1,16 @@
 """Stored tables: versioned writes that never expose a half-written table.
 
 A store is a folder. Each complete write goes to a fresh version folder; only after
-all of its tables are written does a small pointer (``CURRENT``) name that version.
-Readers follow the pointer, so a job stopped midway leaves either the previous
-complete version or nothing readable, never a partial one.
+all of its tables are written does a new small pointer name that version. Readers
+follow the newest complete pointer, so a job stopped midway leaves the previous
+complete version (or nothing) readable, never a partial one, and nothing written
+earlier is ever deleted or rewritten.
 """
 
 from __future__ import annotations
 
 import json
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,22 +54,36 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def current_version(spark: SparkSession, store: str) -> str | None:
-    if not is_complete(spark, f"{store}/CURRENT"):
+    """The version named by the newest complete pointer, or None."""
+    fs, p = _fs(spark, f"{store}/pointers")
+    if not fs.exists(p):
         return None
-    try:
-        row = spark.read.schema("version string").json(f"{store}/CURRENT").first()
-    except AnalysisException:
-        return None
-    return None if row is None else row["version"]
+    names = sorted(
+        (st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()), reverse=True
+    )
+    for name in names:
+        path = f"{store}/pointers/{name}"
+        if not is_complete(spark, path):
+            continue
+        try:
+            row = spark.read.schema("version string").json(path).first()
+        except AnalysisException:
+            continue
+        if row is not None:
+            return row["version"]
+    return None
 
 
 def write_version(spark: SparkSession, store: str, tables: dict[str, DataFrame]) -> str:
-    """Write all tables into a new version folder, then point ``CURRENT`` at it."""
+    """Write all tables into a new version folder, then add a pointer naming it."""
     version = f"v-{uuid.uuid4().hex[:12]}"
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(f"{store}/{version}/{name}")
     pointer = spark.createDataFrame([(version,)], "version string")
-    pointer.coalesce(1).write.mode("overwrite").json(f"{store}/CURRENT")
+    # Pointers are never rewritten: each complete version adds a new one whose name
+    # sorts after all earlier ones, and readers take the newest complete pointer.
+    name = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    pointer.coalesce(1).write.mode("errorifexists").json(f"{store}/pointers/{name}")
     return version
 
 
