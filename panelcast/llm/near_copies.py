@@ -1,16 +1,16 @@
 """Near copies by an exact Jaccard join of word-shingle sets, through prefix trees.
 
-All sets follow one global order of shingles. Read from its rare end, two sets that are
-similar enough share a shingle among their first few, so only documents that meet there
-can be linked at all. Such documents are put in prefix trees read from the frequent end,
-where near copies run along the same branches: a branch's overlap with a document is
-counted once for all sets below it, and branches that can no longer reach the asked
-similarity are left out.
+Most documents have no near copy, and it shows cheaply: too many of their shingles occur
+nowhere else. The others' sets follow one global order, rarest shingle first. Read from
+that end, two sets that are similar enough share a shingle among their first few, so only
+documents that meet there can be linked. Such documents are put in prefix trees read from
+the frequent end, where near copies run along the same branches: a branch's overlap with a
+document is counted once for all sets below it, and branches that can no longer reach the
+asked similarity are left out.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,40 +23,16 @@ from panelcast.llm.components import components
 from panelcast.llm.storage import stored
 from panelcast.llm.words import shingle_hashes, word_hashes
 
-#: Slots that count shingles to order them by frequency. Their number is fixed, so the
-#: counts fit every task. Shingles that share a slot only make the order less sharp.
-SLOT_BITS = 18
+#: Share of all shingles, by hash, that are counted to find documents without partners.
+#: It decides how many go on to the join, not which links are found.
+COUNTED = 0.3
 #: About as many sets of one group make a block; a task compares two blocks.
-BLOCK = 1500
+BLOCK = 3000
 
 
-def _slots(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-
-
-def frequency_levels(docs: DataFrame, shingle: int) -> np.ndarray:
-    """Rough frequency of all shingles of ``docs (text)``: log2 of each slot's count."""
-
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        total = np.zeros(1 << SLOT_BITS, dtype=np.int64)
-        for batch in batches:
-            for text in batch["text"]:
-                hashes = np.unique(shingle_hashes(word_hashes(text), shingle))
-                np.add.at(total, _slots(hashes), 1)
-        slots = np.flatnonzero(total)
-        yield pd.DataFrame({"slot": slots, "n": total[slots]})
-
-    sums = docs.select("text").mapInPandas(counted, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n"))
-    found = sums.toPandas()  # at most 2 ** SLOT_BITS rows
-    levels = np.zeros(1 << SLOT_BITS, dtype=np.uint64)
-    levels[found["slot"]] = np.log2(found["n"].to_numpy(dtype=float)).astype(np.uint64)
-    return levels
-
-
-def ordered_set(text: str | None, shingle: int, levels: np.ndarray) -> np.ndarray:
-    """A text's distinct shingles as numbers that sort by frequency level, then hash."""
-    hashes = shingle_hashes(word_hashes(text), shingle)
-    return np.unique((hashes >> np.uint64(6)) | (levels[_slots(hashes)] << np.uint64(58)))
+def shingle_set(text: str | None, shingle: int) -> np.ndarray:
+    """A text's distinct shingles as signed 64-bit hashes in ascending order."""
+    return np.unique(shingle_hashes(word_hashes(text), shingle).view(np.int64))
 
 
 def _set_id(tokens: np.ndarray) -> int:
@@ -96,35 +72,33 @@ class Tree:
                 child[0], child[1], child[4] = run[:same], {run[same]: below}, None
             node, at = child, at + same
 
-    def similar(self, tokens: tuple, members: frozenset, percent: int) -> int | None:
-        """A set whose similarity with ``tokens`` reaches ``percent``, if there is one.
+    def similar(self, places: dict[int, int], percent: int) -> int | None:
+        """A set whose similarity with another reaches ``percent``, if there is one.
 
-        ``tokens`` run downwards. With an overlap of o, sets of sizes a and b are similar
-        enough if (100 + percent) * o >= percent * (a + b).
+        ``places`` maps the other's shingles to their positions. With an overlap of o, sets
+        of sizes a and b are similar enough if (100 + percent) * o >= percent * (a + b).
         """
-        size = len(tokens)
-        stack = [(self.root, 0, 0)]
+        size = len(places)
+        stack = [(self.root, 0, 0, 0)]
         while stack:
-            node, overlap, depth = stack.pop()
-            run, children, smallest, largest, member = node
-            if run:
-                overlap += sum(map(members.__contains__, run))
-                depth += len(run)
-                left = size - bisect_left(tokens, -run[-1], key=int.__neg__)
-            else:
-                left = size
+            (run, children, smallest, largest, member), overlap, depth, passed = stack.pop()
+            hits = [places[x] for x in run if x in places]
+            if hits:
+                overlap += len(hits)
+                passed = hits[-1] + 1
+            depth += len(run)
             # What is still to come on either side bounds the overlap.
-            reach = overlap + min(left, largest - depth)
-            if (100 + percent) * reach < percent * (size + max(smallest, overlap)):
+            reach = overlap + min(size - passed, largest - depth)
+            if (100 + percent) * reach < percent * (size + smallest):
                 continue
             if member is not None and (100 + percent) * overlap >= percent * (size + depth):
                 return member
-            stack.extend((child, overlap, depth) for child in children.values())
+            stack.extend((child, overlap, depth, passed) for child in children.values())
         return None
 
 
 def join_sets(sets: list[tuple[int, np.ndarray]], percent: int) -> Iterator[tuple[int, int]]:
-    """Links that connect all similar sets among ``(id, ascending tokens)`` rows.
+    """Links that connect all similar sets among ``(id, shingles, rarest first)`` rows.
 
     A set is compared with one connected group at a time and only until it finds a link
     there, so many near copies of one text cost little more than their number.
@@ -132,10 +106,10 @@ def join_sets(sets: list[tuple[int, np.ndarray]], percent: int) -> Iterator[tupl
     groups: list[list[Tree]] = []
     for set_id, values in sets:
         tokens = tuple(values[::-1].tolist())
-        members = frozenset(tokens)
+        places = {token: i for i, token in enumerate(tokens)}
         joined, rest = [], []
         for trees in groups:
-            found = (tree.similar(tokens, members, percent) for tree in trees)
+            found = (tree.similar(places, percent) for tree in trees)
             other = next((x for x in found if x is not None), None)
             if other is None:
                 rest.append(trees)
@@ -157,72 +131,86 @@ def link_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Da
     and have no component. The result is exact: the order of shingles and the blocks only
     decide how much work it takes.
     """
-    levels = frequency_levels(docs, shingle)
+    allowed = lambda n: n - F.ceil(n * percent / 100)  # shingles a partner may lack
 
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        limit = int(COUNTED * 2**64) - 2**63
         for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                tokens = ordered_set(text, shingle, levels)
-                first = tokens[: len(tokens) - (percent * len(tokens) + 99) // 100 + 1]
-                rows.append((len(tokens), _set_id(tokens), first.astype(np.int64)))
-            found = pd.DataFrame(rows, columns=["n_shingles", "set_id", "first"], index=batch.index)
-            yield batch[["known", "doc_id"]].join(found)
-
-    plain = docs.select(F.col("doc_id").isNotNull().alias("known"), F.coalesce("doc_id", F.lit(0)).alias("doc_id"), "text")
-    sets = stored(
-        plain.mapInPandas(described, "known boolean, doc_id long, n_shingles long, set_id long, first array<long>"),
-        "shingle-sets",
+            found = [shingle_set(text, shingle) for text in batch["text"]]
+            yield batch[["known", "doc_id"]].assign(
+                n_shingles=[len(x) for x in found],
+                set_id=[_set_id(x) for x in found],
+                counted=[x[: np.searchsorted(x, limit)] for x in found],
+            )
+
+    plain = docs.select(
+        F.col("doc_id").isNotNull().alias("known"), F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_id"), "text"
     )
-    # Equal sets are one node from here on; its text is read again from its smallest id.
+    columns = "known boolean, doc_id long, n_shingles long, set_id long, counted array<long>"
+    sets = stored(plain.mapInPandas(described, columns), "shingle-sets")
     usable = sets.where("known and n_shingles > 0")
-    nodes = usable.groupBy("set_id").agg(F.min("doc_id").alias("least_id"))
-    first = usable.select("set_id", "doc_id", "first").join(nodes.withColumnRenamed("least_id", "doc_id"), ["set_id", "doc_id"])
-    first = first.dropDuplicates(["set_id"]).select("set_id", F.explode("first").alias("token"))
-    meeting = first.groupBy("token").agg(F.min("set_id").alias("b"), F.max("set_id").alias("c")).where("b < c")
+    # Equal sets are one node from here on; its text is read again from its smallest id.
+    nodes = usable.groupBy("set_id").agg(F.min("doc_id").alias("least_id"), F.min("n_shingles").alias("n"))
+    holders = usable.select("set_id", F.explode("counted").alias("token")).groupBy("token")
+    own = holders.agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("other")).where("set_id = other")
+    alone = own.groupBy("set_id").agg(F.count("*").alias("n_own"))
+    partnered = nodes.join(alone, "set_id", "left").where(F.coalesce("n_own", F.lit(0)) <= allowed(F.col("n")))
+    candidates = stored(partnered.select("set_id", "least_id"), "candidates")
+
+    ordered = _rarest_first(plain, candidates, shingle)
+    start = F.slice("ordered", 1, (allowed(F.size("ordered")) + 1).cast("int"))
+    first = ordered.select("set_id", F.explode(start).alias("x")).where("x.df > 1").select("set_id", "x.token")
+    meeting = first.groupBy("token").agg(F.min("set_id").alias("b"))
     meetings = first.join(meeting, "token").where("set_id > b").select(F.col("set_id").alias("a"), "b").distinct()
-    groups = components(meetings).withColumnRenamed("component", "group")
+    links = _similar(ordered, components(meetings), percent)
 
-    links = _similar(plain, groups, nodes, shingle, percent, levels)
     linked = components(links).withColumnRenamed("node", "set_id")
-    least = (
-        nodes.join(linked, "set_id", "left")
-        .withColumn("component", F.coalesce("component", "set_id"))
-    )
-    smallest = least.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    named = least.join(smallest, "component").select("set_id", "component_id")
-    own = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return sets.join(named, "set_id", "left").select(
+    named = nodes.join(linked, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
+    smallest = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    result = sets.join(named.join(smallest, "component").select("set_id", "component_id"), "set_id", "left")
+    group = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    return result.select(
         F.when(F.col("known"), F.col("doc_id")).alias("doc_id"),
         "n_shingles",
-        F.when(F.col("known"), own).alias("component_id"),
+        F.when(F.col("known"), group).alias("component_id"),
     )
 
 
-def _similar(docs: DataFrame, groups: DataFrame, nodes: DataFrame, shingle: int, percent: int, levels: np.ndarray) -> DataFrame:
-    """Links ``a, b`` between similar sets of each group in ``groups (node, group)``.
+def _rarest_first(docs: DataFrame, candidates: DataFrame, shingle: int) -> DataFrame:
+    """The candidates' sets as ``set_id, ordered``, an array of (df, token) in order."""
+
+    def exploded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for text in batch["text"]:
+                tokens = shingle_set(text, shingle)
+                yield pd.DataFrame({"set_id": _set_id(tokens), "token": tokens})
+
+    ids = candidates.select(F.col("least_id").alias("doc_id")).distinct()
+    texts = docs.where("known").join(ids, "doc_id", "left_semi").select("text").distinct()
+    tokens = texts.mapInPandas(exploded, "set_id long, token long")
+    tokens = stored(tokens.join(candidates.select("set_id"), "set_id", "left_semi"), "candidate-shingles").distinct()
+    counts = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
+    known = tokens.join(counts, "token", "left").withColumn("x", F.struct(F.coalesce("df", F.lit(1)).alias("df"), "token"))
+    return stored(known.groupBy("set_id").agg(F.sort_array(F.collect_list("x")).alias("ordered")), "ordered-sets")
+
+
+def _similar(ordered: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Links ``a, b`` between similar sets of each group in ``groups (node, component)``.
 
     Groups over BLOCK sets are dealt into blocks, and every pair of blocks is one task's
     work, so no task takes a whole large group.
     """
 
-    def with_tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [ordered_set(text, shingle, levels) for text in batch["text"]]
-            yield pd.DataFrame({"node": [_set_id(x) for x in found], "tokens": [x.tobytes() for x in found]})
-
     def joined(rows: pd.DataFrame) -> pd.DataFrame:
-        sets = [(i, np.frombuffer(t, np.uint64)) for i, t in zip(rows["node"].tolist(), rows["tokens"])]
-        return pd.DataFrame(join_sets(sets, percent), columns=["a", "b"], dtype="int64")
-
-    sizes = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    members = groups.join(sizes, "group").join(nodes.withColumnRenamed("set_id", "node"), "node")
-    members = stored(members.select("node", "group", "blocks", F.col("least_id").alias("doc_id")), "groups")
-    texts = docs.where("known").join(members.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
-    tokens = texts.mapInPandas(with_tokens, "node long, tokens binary").dropDuplicates(["node"])
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda k: F.struct(F.least(k, block).alias("i"), F.greatest(k, block).alias("j")))
+        return pd.DataFrame(join_sets(list(zip(rows["set_id"], rows["tokens"])), percent), columns=["a", "b"], dtype="int64")
+
+    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    members = groups.join(sizes, "component").withColumnRenamed("node", "set_id")
+    block = F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int")
+    all_blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
+    pairs = F.transform(all_blocks, lambda k: F.struct(F.least(k, block).alias("i"), F.greatest(k, block).alias("j")))
     # A group of one block is compared once; otherwise each pair of different blocks is.
-    pairs = F.filter(others, lambda p: (p["i"] < p["j"]) | (F.col("blocks") == 1))
-    dealt = tokens.join(members.select("node", "group", "blocks"), "node").select("node", "tokens", "group", F.explode(pairs).alias("pair"))
-    return dealt.groupBy("group", "pair").applyInPandas(lambda rows: joined(rows), "a long, b long")
+    pairs = F.filter(pairs, lambda p: (p["i"] < p["j"]) | (F.col("blocks") == 1))
+    tokens = stored(ordered.select("set_id", F.col("ordered.token").alias("tokens")), "tokens")
+    dealt = members.withColumn("pair", F.explode(pairs)).join(tokens, "set_id")
+    return dealt.groupBy("component", "pair").applyInPandas(joined, "a long, b long")
