@@ -122,13 +122,14 @@ def judge(docs: DataFrame) -> DataFrame:
     # The median of a class ignores junk as long as most documents are prose.
     median = lambda share: F.percentile_approx(share, 0.5, 1000)
     long_enough = (n >= LEAST_WORDS) & (F.col("word_chars") >= LEAST_LETTERS)
-    references = (
+    references = stored(
         counted.where(~F.col("base_failed") & long_enough)
         .groupBy("lang")
         .agg(
             usual(median, "classes", len(CLASSES) + 1).alias("usual_classes"),
             usual(F.avg, "common", len(COMMON_WORDS) + 1).alias("usual_common"),
-        )
+        ),
+        "references",
     )
     classes = F.when(F.col("word_chars") >= LEAST_LETTERS, F.col("class_distance"))
     common = F.when(n >= LEAST_WORDS, F.col("word_distance"))
