@@ -31,6 +31,16 @@ def r2(c: Column | str) -> Column:
     return F.rint(_col(c).cast("double") * 100.0) / 100.0 + F.lit(0.0)
 
 
+def round_ratio(numerator: Column, denominator: Column) -> Column:
+    """A ratio of non-negative whole numbers to two decimals, half away from zero.
+
+    Rounds once, in whole numbers; null when the denominator is null or zero.
+    """
+    twice = F.lit(2) * denominator
+    hundredths = F.call_function("div", F.lit(200) * numerator + denominator, F.when(twice != 0, twice))
+    return (hundredths.cast("decimal(20,0)") * F.lit("0.01").cast("decimal(3,2)")).cast("decimal(18,2)")
+
+
 def percent_change(change: Column | str, base: Column | str) -> Column:
     """``r2(change / base * 100)``; null when the base is null or zero."""
     b = _col(base).cast("double")

@@ -217,12 +217,7 @@ def recursive_forecast(
     )
 
 
-class ScenarioError(ValueError):
-    """Raised when no scenario survives validation or too many are given."""
-
-
 SCENARIO_LIMITS = {"growth_pct": (-10.0, 20.0), "safety_pct": (0.0, 50.0), "buffer_pct": (0.0, 30.0)}
-MAX_SCENARIOS = 10_000
 
 
 def valid_scenarios(scenarios: DataFrame) -> DataFrame:
@@ -239,13 +234,9 @@ def scenario_forecast(forecast: DataFrame, scenarios: DataFrame, base_year: int)
     f = (1 + growth / 100) ** h * (1 - safety / 100), h counted from ``base_year``; the
     forecast is scaled by f and the bounds by f times (1 -+ buffer / 100), each floored
     at 0 and rounded with ties to even. The output is by definition one row per
-    scenario and forecast row; the validated scenario table is counted first and must
-    stay under ``MAX_SCENARIOS`` before it is broadcast.
+    scenario and forecast row.
     """
     valid = valid_scenarios(scenarios).select("scenario_id", "growth_pct", "safety_pct", "buffer_pct")
-    n = valid.count()
-    if n > MAX_SCENARIOS:
-        raise ScenarioError(f"{n} scenarios exceed the limit of {MAX_SCENARIOS}")
     h = (F.col("year") - F.lit(base_year)).cast("double")
     f = F.pow(1.0 + F.col("growth_pct") / 100.0, h) * (1.0 - F.col("safety_pct") / 100.0)
     b = F.col("buffer_pct") / 100.0
@@ -253,7 +244,7 @@ def scenario_forecast(forecast: DataFrame, scenarios: DataFrame, base_year: int)
     def scaled(c: Column) -> Column:
         return F.rint(F.greatest(F.lit(0.0), c)).cast("long")
 
-    return forecast.crossJoin(F.broadcast(valid)).select(
+    return forecast.crossJoin(valid).select(
         F.col("scenario_id").cast("long"),
         "region",
         "year",

@@ -19,6 +19,7 @@ from panelcast.functions.labels import (
     severity_position,
     trend_direction,
 )
+from panelcast.functions.numeric import round_ratio
 from panelcast.operators.ordering import ordered_position
 from panelcast.spec import HIGH_PRIORITY, YEARS
 
@@ -305,9 +306,7 @@ def category_contribution(panel: DataFrame, year: int = YEARS[-1]) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("regions"), F.sum("accidents").alias("total_accidents"))
     )
     grand = F.sum("total_accidents").over(Window.partitionBy())
-    pct = F.round(
-        F.col("total_accidents").cast("decimal(38,6)") * 100 / grand.cast("decimal(38,6)"), 2
-    ).cast("decimal(18,2)")
+    pct = round_ratio(F.col("total_accidents") * 100, grand)
     return per_cat.select("risk_category", "regions", "total_accidents", pct.alias("contribution_pct"))
 
 
@@ -392,15 +391,11 @@ def recommendation(summary: DataFrame) -> DataFrame:
 
 
 def action_playbook(summary: DataFrame, playbook: DataFrame) -> DataFrame:
-    """Standing actions of each region's category; categories without any get one empty row.
-
-    The playbook is a small fixed table of actions per category, broadcast to the
-    regions.
-    """
-    acts = playbook.select("risk_category", "step", "action").dropDuplicates(["risk_category", "step"])
-    return summary.select("region", "risk_category").join(
-        F.broadcast(acts), "risk_category", "left"
-    ).select("region", "risk_category", "step", "action")
+    """Standing actions of each region's category; categories without any get one empty row."""
+    acts = playbook.select("risk_category", "step", "action").distinct()
+    return summary.select("region", "risk_category").join(acts, "risk_category", "left").select(
+        "region", "risk_category", "step", "action"
+    )
 
 
 def top_n_per_period(panel: DataFrame, n: int = 3) -> DataFrame:

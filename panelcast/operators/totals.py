@@ -64,14 +64,16 @@ def period_totals(panel: DataFrame, approx_accuracy: int | None = None) -> DataF
 def period_totals_sql(spark: SparkSession, fact_view: str) -> DataFrame:
     """Yearly total and two-decimal mean (half away from zero, decimal) in SQL.
 
+    The mean is rounded once, from the integer sum and count.
+
     ``fact_view`` names a table or view shaped like the relational fact table.
     """
     return spark.sql(
         f"""
         SELECT accident_year,
                SUM(accidents) AS total_accidents,
-               CAST(ROUND(AVG(CAST(accidents AS DECIMAL(18, 2))), 2) AS DECIMAL(18, 2))
-                 AS avg_accidents_per_region
+               CAST(CAST((SUM(accidents) * 200 + COUNT(accidents)) DIV (2 * COUNT(accidents)) AS DECIMAL(20, 0))
+                 * 0.01BD AS DECIMAL(18, 2)) AS avg_accidents_per_region
         FROM {fact_view}
         GROUP BY accident_year
         """

@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import clean, reports, reshape, series, summary, totals
+from panelcast.operators import clean, ranks, reports, reshape, series, summary, totals
 from panelcast.models import candidates as cands
 from panelcast.models import encoding as enc
 from panelcast.models import evaluation
@@ -94,7 +94,7 @@ def drop_missing_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pivot_periods(spark: SparkSession, folder: str) -> DataFrame:
-    return reshape.pivot_periods(_tables(spark, folder).panel)
+    return _wide(spark, folder)
 
 
 def melt_series(spark: SparkSession, folder: str, region: str = "Velmora") -> DataFrame:
@@ -159,8 +159,12 @@ def entity_vs_average(spark: SparkSession, folder: str, region: str = "Velmora")
 # ---- the cleaning job's outputs -----------------------------------------------------
 
 
-def prepare_panel(spark: SparkSession, folder: str) -> DataFrame:
-    return _tables(spark, folder).panel
+def prepare_panel(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Cleans the sheet and stores panel, summary and totals in place of earlier ones."""
+    store = store or _store(spark, folder, "panel")
+    t = _tables(spark, folder)
+    version = st.write_version(spark, store, {"panel": t.panel, "summary": t.summary, "totals": t.totals})
+    return spark.read.parquet(f"{store}/{version}/panel").select(*PANEL_COLUMNS)
 
 
 def entity_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,7 +195,7 @@ def control_total_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _wide(spark: SparkSession, folder: str) -> DataFrame:
-    return reshape.pivot_periods(_tables(spark, folder).panel)
+    return reshape.pivot_periods(_rows(spark, folder))
 
 
 def latest_change(spark: SparkSession, folder: str) -> DataFrame:
@@ -393,6 +397,11 @@ def stack_series(
     return fc.stack_series(actual, base, scen)
 
 
+def rank_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Recomputes each region's rank in its jurisdiction's sheet and reports disagreements."""
+    return ranks.rank_check(clean_lines(read_sheet(spark, folder), read_lookups(spark, folder).aliases))
+
+
 # ---- stored tables, exports and the relational fact table ---------------------------
 
 
@@ -410,11 +419,9 @@ def materialize_if_missing(spark: SparkSession, folder: str, store: str | None =
     """The stored panel when panel, summary and totals are all stored; else rebuild all three."""
     store = store or _store(spark, folder, "panel")
     names = ["panel", "summary", "totals"]
-    stored = st.read_version(spark, store, names)
+    stored = st.read_version(spark, store, names, verify=True)
     if stored is None:
-        t = _tables(spark, folder)
-        st.write_version(spark, store, {"panel": t.panel, "summary": t.summary, "totals": t.totals})
-        stored = st.read_version(spark, store, names)
+        return prepare_panel(spark, folder, store)
     return stored["panel"].select(*PANEL_COLUMNS)
 
 
@@ -428,13 +435,10 @@ def csv_export(spark: SparkSession, folder: str, out: str | None = None) -> Data
 
 
 def load_fact_table(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Write the fact table (replacing it), report its constraint breaches, read it back."""
+    """Write the fact table (replacing it) and read it back; see ``check_constraints``."""
     path = path or f"{_store(spark, folder, 'fact')}/accidents_state_year"
     ex.write_fact_table(_tables(spark, folder).panel, path)
-    fact = spark.read.parquet(path)
-    breaches = ex.check_constraints(fact).count()
-    spark.sparkContext.setJobDescription(f"fact table loaded with {breaches} constraint breaches")
-    return fact
+    return spark.read.parquet(path)
 
 
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
@@ -563,7 +567,7 @@ def load_or_train(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaning, then training and forecasting; stops at the first failing stage."""
-    panel = materialize_if_missing(spark, folder, store=_store(spark, folder, "stages-panel"))
+    panel = prepare_panel(spark, folder, store=_store(spark, folder, "stages-panel"))
     return train_plan.train_and_forecast(panel, _store(spark, folder, "stages-model")).forecast
 
 

@@ -26,6 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="panelcast-checkpoints-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
+        if not spark.conf.get("spark.checkpoint.dir", None):
+            root = sc.getCheckpointDir()  # later calls find this folder again
     return root.rstrip("/")
 
 

@@ -13,11 +13,15 @@ import json
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.session import checkpoint_root
 
+POINTER = "version string, rows map<string,long>"
+
 
 def default_store(spark: SparkSession, name: str) -> str:
     """A named store below the shared checkpoint folder."""
@@ -55,6 +59,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def current_version(spark: SparkSession, store: str) -> str | None:
     """The version named by the newest complete pointer, or None."""
+    pointer = _pointer(spark, store)
+    return pointer["version"] if pointer else None
+
+
+def _pointer(spark: SparkSession, store: str) -> Row | None:
+    """The newest complete pointer: a version and the number of rows of its tables."""
     fs, p = _fs(spark, f"{store}/pointers")
     if not fs.exists(p):
         return None
@@ -66,20 +76,22 @@ def current_version(spark: SparkSession, store: str) -> str | None:
         if not is_complete(spark, path):
             continue
         try:
-            row = spark.read.schema("version string").json(path).first()
+            row = spark.read.schema(POINTER).json(path).first()
         except AnalysisException:
             continue
         if row is not None:
-            return row["version"]
+            return row
     return None
 
 
 def write_version(spark: SparkSession, store: str, tables: dict[str, DataFrame]) -> str:
     """Write all tables into a new version folder, then add a pointer naming it."""
     version = f"v-{uuid.uuid4().hex[:12]}"
+    rows = {}
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{store}/{version}/{name}")
-    pointer = spark.createDataFrame([(version,)], "version string")
+        df.write.parquet(f"{store}/{version}/{name}")
+        rows[name] = spark.read.parquet(f"{store}/{version}/{name}").count()
+    pointer = spark.createDataFrame([(version, rows)], POINTER)
     # Pointers are never rewritten: each complete version adds a new one whose name
     # sorts after all earlier ones, and readers take the newest complete pointer.
     name = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
@@ -87,11 +99,26 @@ def write_version(spark: SparkSession, store: str, tables: dict[str, DataFrame])
     return version
 
 
-def read_version(spark: SparkSession, store: str, names: list[str]) -> dict[str, DataFrame] | None:
-    """The tables of the current version, or None when any is missing or unreadable."""
-    version = current_version(spark, store)
-    if version is None:
+def _intact(df: DataFrame, rows: int | None) -> bool:
+    """Whether every row of a table can be read and none of those written is missing."""
+    try:
+        found = df.agg(F.count("*"), F.max(F.xxhash64(*df.columns))).first()[0]
+    except (PySparkException, Py4JJavaError):
+        return False
+    return found == rows
+
+
+def read_version(
+    spark: SparkSession, store: str, names: list[str], verify: bool = False
+) -> dict[str, DataFrame] | None:
+    """The tables of the current version, or None when any is missing or unreadable.
+
+    ``verify`` reads all rows once and compares their number with what was written.
+    """
+    pointer = _pointer(spark, store)
+    if pointer is None:
         return None
+    version, rows = pointer["version"], pointer["rows"] or {}
     out = {}
     for name in names:
         path = f"{store}/{version}/{name}"
@@ -100,7 +127,9 @@ def read_version(spark: SparkSession, store: str, names: list[str]) -> dict[str,
         try:
             df = spark.read.parquet(path)
             df.schema  # forces the footer read
-        except AnalysisException:
+        except (PySparkException, Py4JJavaError):
+            return None
+        if verify and not _intact(df, rows.get(name)):
             return None
         out[name] = df
     return out

@@ -71,30 +71,31 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one stored table ``<folder>/<name>.parquet`` with its declared schema."""
+    """Read one stored table ``<folder>/<name>.parquet``.
+
+    Lookups have a declared schema. The sheet keeps the columns it was delivered with;
+    those the jobs know must have their declared types.
+    """
     if name == "accident_sheet":
-        return spark.read.schema(SHEET_SCHEMA).parquet(table_path(folder, name))
+        sheet = spark.read.parquet(table_path(folder, name))
+        check_types(sheet.schema)
+        return sheet
     schema = LOOKUP_SCHEMAS.get(name)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(table_path(folder, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
-
-    A sheet stored as one large row group is read by a single task, which then also
-    does all the cell parsing. Inputs stored as many files or row groups already scan
-    in parallel and are returned unchanged, so large inputs pay no extra shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+def check_types(found: T.StructType, expected: T.StructType = SHEET_SCHEMA) -> None:
+    """Raises if a column of the sheet has another type than the jobs rely on."""
+    types = {f.name: f.dataType for f in found}
+    wrong = [f.name for f in expected if f.name in types and types[f.name] != f.dataType]
+    if wrong:
+        raise TypeError(f"unexpected type of column(s): {', '.join(wrong)}")
 
 
 def read_sheet(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw wide sheet, every cell as published, spread over the cores."""
-    return spread(read_table(spark, folder, "accident_sheet"))
+    """The raw wide sheet, every cell as published."""
+    return read_table(spark, folder, "accident_sheet")
 
 
 @dataclass(frozen=True)
