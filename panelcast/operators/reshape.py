@@ -77,20 +77,6 @@ def pivot_periods(
     return panel.groupBy(*keys).agg(*aggs)
 
 
-def unpivot_wide(
-    wide: DataFrame,
-    years: tuple[int, ...] = YEARS,
-    keys: tuple[str, ...] = ("region", "region_type"),
-    prefix: str = "y",
-    value: str = "accidents",
-) -> DataFrame:
-    """Inverse of :func:`pivot_periods` (null years dropped)."""
-    rows = F.array(
-        *[F.struct(F.lit(y).alias("year"), F.col(f"{prefix}{y}").alias(value)) for y in years]
-    )
-    return wide.select(*keys, F.inline(rows)).where(F.col(value).isNotNull())
-
-
 def melt_series(
     beside: DataFrame,
     label: str,

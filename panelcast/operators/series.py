@@ -116,10 +116,6 @@ def safe_growth(
     return df.withColumn(out, clip(F.coalesce(F.col(pct), F.lit(0.0)), low, high))
 
 
-def add_trend(df: DataFrame, change: str = "yoy_change", out: str = "trend_direction") -> DataFrame:
-    return df.withColumn(out, trend_direction(change))
-
-
 def entity_extremes(panel: DataFrame, region: str = "region", value: str = "accidents") -> DataFrame:
     """Peak and lowest value per region with their years; ties go to the earliest year.
 

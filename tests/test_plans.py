@@ -7,8 +7,9 @@ import re
 import pytest
 
 from panelcast.plans import jobs
+from panelcast.plans.prepare import build_panel_from
 
-QUERIES = ["prepare_panel", "entity_summary", "decliners", "priority_table", "top_n_per_period", "scenario_forecast"]
+QUERIES = ["panel", "entity_summary", "decliners", "priority_table", "top_n_per_period", "scenario_forecast"]
 
 
 def _plan(df) -> str:
@@ -18,9 +19,14 @@ def _plan(df) -> str:
     return buf.getvalue()
 
 
+def _frame(spark, folder, name):
+    """A job's DataFrame; ``panel`` is what ``prepare_panel`` computes before it stores it."""
+    return build_panel_from(spark, folder).panel if name == "panel" else getattr(jobs, name)(spark, folder)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_plan_shape(spark, small_dir, name):
-    text = _plan(getattr(jobs, name)(spark, small_dir))
+    text = _plan(_frame(spark, small_dir, name))
     assert "EvalPython" not in text
     tree, _, details = text.partition("\n\n\n")
     single = set(re.findall(r"\((\d+)\) Exchange\n(?:Input[^\n]*\n)?Arguments: SinglePartition", details))
@@ -36,7 +42,7 @@ def test_plan_shape(spark, small_dir, name):
 
 
 def test_sheet_scan_prunes_and_pushes(spark, small_dir):
-    text = _plan(jobs.prepare_panel(spark, small_dir))
+    text = _plan(_frame(spark, small_dir, "panel"))
     assert "PushedFilters: [IsNotNull(region_name)]" in text
     schemas = re.findall(r"ReadSchema: struct<row_id[^>]*>", text)
     assert schemas and all("jurisdiction" not in s and "sl_no" not in s for s in schemas)
