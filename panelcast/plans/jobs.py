@@ -523,14 +523,11 @@ def regression_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _training_run(spark: SparkSession, folder: str, reuse: bool = True) -> train_plan.TrainingRun:
-    """The stored training run of this folder's data; trains and stores one if absent."""
-    panel = _tables(spark, folder).panel
+    """The stored run trained on exactly the present panel; trains and stores one if absent."""
+    panel = cut_lineage(_tables(spark, folder).panel)
     store = _store(spark, folder, "model")
-    if reuse:
-        stored = train_plan.stored_run(spark, store)
-        if stored is not None:
-            return stored
-    return train_plan.train_and_forecast(panel, store)
+    stored = train_plan.stored_run(spark, store, train_plan.panel_fingerprint(panel)) if reuse else None
+    return stored or train_plan.train_and_forecast(panel, store)
 
 
 def train_and_forecast(spark: SparkSession, folder: str) -> DataFrame:
