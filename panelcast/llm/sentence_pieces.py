@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -78,14 +79,18 @@ class SentencePieces:
         # does; rules that look at the whole text also forbid cutting it.
         self.whole = bool(
             rules.precompiled_charsmap
-            or rules.add_dummy_prefix
             or rules.remove_extra_whitespaces
             or any(re.search(f"[^{MARKER}]{MARKER}|\\n", name) for name in names)
         )
+        self.dummy_prefix = rules.add_dummy_prefix
+        if not self.whole and self.dummy_prefix:
+            # The space that the model puts before a text belongs to its first part only,
+            # so ``split`` adds it and both libraries take the parts as they are.
+            rules.add_dummy_prefix = False
+            model = proto.SerializeToString()
         self.original = SentencePieceProcessor(model_proto=model)
         self.encoder = PieceEncoder(build_tokenizer(model), self.split, self.compare)
         self.differing: set[str] = set()
-        self.dummy_prefix = rules.add_dummy_prefix
         self.bytes = [
             bytes([int(p.piece[3:5], 16)]) if p.type == BYTE else p.piece.replace(MARKER, " ").encode() if p.type == NORMAL else b""
             for p in proto.pieces
@@ -94,6 +99,10 @@ class SentencePieces:
     def split(self, text: str) -> list[str]:
         if self.whole:
             return [text]
+        if MARKER in text:  # the model can't tell a marker in a text from a space
+            text = text.replace(MARKER, " ")
+        if self.dummy_prefix and text:
+            text = " " + text
         if "  " in text or "\0" in text:
             return re.findall(r"\n| *[^ \n]+| +", text)
         return text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
@@ -115,6 +124,12 @@ class SentencePieces:
         return text[1:] if self.dummy_prefix and text.startswith(" ") else text
 
 
+@lru_cache(maxsize=1)
+def worker_pieces(model: bytes) -> SentencePieces:
+    """One encoder per Python worker, so its tasks share the cache of encoded parts."""
+    return SentencePieces(model)
+
+
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """Token ids of ``docs (doc_id, text)`` by a serialised model, one row per row.
 
@@ -124,7 +139,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = SentencePieces(model)
+        pieces = worker_pieces(model)
         for batch in batches:
             for start in range(0, batch.num_rows, ROWS):
                 part = batch.slice(start, ROWS)

@@ -210,6 +210,8 @@ def test_sentence_pieces_match_the_original_library(spark, odd, empty):
     original = sentence_pieces.SentencePieceProcessor(model_proto=model)
     assert [r.token_ids for r in sorted(rows, key=lambda r: r.doc_id)] == original.encode(texts)
     assert all(r.parity and r.round_trip for r in rows)
+    markers = ["▁", "a▁ b", "a ▁b", " ▁\n▁ x"]  # read as spaces, so decoding gives other texts
+    assert [x.tolist() for x in sentence_pieces.SentencePieces(model).encode(markers)] == original.encode(markers)
     assert sentence_pieces.encode_documents(odd, model).count() == odd.count()
     assert sentence_pieces.encode_documents(empty, model).count() == 0
 
