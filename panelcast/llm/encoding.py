@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Sequence
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -56,3 +57,9 @@ def word_pieces(text: str) -> list[bytes]:
     if b"<|" not in raw:
         raw = raw.lower()
     return LETTER_END.sub(b" ", raw).split()
+
+
+@lru_cache(maxsize=1)
+def worker_encoder(tokenizer: str) -> PieceEncoder:
+    """One word encoder per Python worker, so its tasks share the cache of encoded words."""
+    return PieceEncoder(Tokenizer.from_str(tokenizer), word_pieces)

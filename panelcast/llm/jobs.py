@@ -23,7 +23,7 @@ from panelcast.llm import (
     toxicity,
     virtual_slots,
 )
-from panelcast.llm.encoding import PieceEncoder, word_pieces
+from panelcast.llm.encoding import worker_encoder
 from panelcast.llm.storage import stored
 
 #: Token that ends each document in packed files.
@@ -44,10 +44,7 @@ def packed_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     text = tokenizer_file("word_bpe_49k.json").read_text()
     size = Tokenizer.from_str(text).get_vocab_size()
 
-    def make_encoder() -> PieceEncoder:
-        return PieceEncoder(Tokenizer.from_str(text), word_pieces)
-
-    blocks = token_blocks.pack_documents(_table(spark, folder, "documents"), make_encoder, size, END_ID)
+    blocks = token_blocks.pack_documents(_table(spark, folder, "documents"), lambda: worker_encoder(text), size, END_ID)
     return token_blocks.read_documents(stored(blocks, "token-blocks"))
 
 
