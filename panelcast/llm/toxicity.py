@@ -73,7 +73,10 @@ def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Rows of one id without a label, and labels that are neither 0 nor 1, are left out.
     """
     labelled = labels.where("toxic in (0, 1)").select("doc_id", "toxic")
-    rows = docs.select("doc_id", "text").join(labelled, "doc_id")
+    # The rows taken have at most as many ids, so texts are read for those alone.
+    ids = docs.select("doc_id").join(labelled, "doc_id", "left_semi").distinct()
+    ids = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_ROWS)
+    rows = docs.select("doc_id", "text").join(F.broadcast(ids), "doc_id", "left_semi").join(labelled, "doc_id")
     order = [F.xxhash64("doc_id"), F.xxhash64("text"), F.col("toxic")]
     return rows.orderBy(*order).limit(MAX_TRAINING_ROWS).select("text", "toxic")
 
