@@ -2,9 +2,9 @@
 
 A passage can only reach the similarity asked for if it shares a word shingle with the
 item. Such a shared shingle says where the item would start, so windows are laid there
-and nowhere else. Each window's fingerprint is looked up among those of all items by
-blocks of bits: within a Hamming radius r, one of r + 1 blocks must be equal. An exact
-weighted shingle similarity then decides.
+and nowhere else. Each window's fingerprint is compared with those of all items of its
+size, which rules out nearly all unrelated pairs. An exact weighted shingle similarity
+then decides.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from panelcast.llm.storage import stored
 
 SHINGLE = 5
 MIN_SIMILARITY = 0.8
-#: Largest Hamming distance of two 64-bit fingerprints that are compared further.
-RADIUS = 11
+#: Largest Hamming distance of two 64-bit fingerprints that are compared further. Unrelated
+#: ones differ in about 32 bits; passages cut off as far as MIN_SIMILARITY allows in up to 20.
+RADIUS = 24
 
 
 def _words(text: str) -> Column:
@@ -41,13 +42,6 @@ def fingerprint(words: Column) -> Column:
     return let(F.transform(words, lambda w: F.xxhash64(w)), merged)
 
 
-def _blocks(value: Column) -> Column:
-    """The fingerprint's RADIUS + 1 blocks of bits, each with its number."""
-    edges = [64 * k // (RADIUS + 1) for k in range(RADIUS + 2)]
-    cut = lambda a, b: F.shiftrightunsigned(value, a).bitwiseAND(F.lit((1 << (b - a)) - 1))
-    return F.array(*[F.struct(F.lit(k).alias("k"), cut(a, b).alias("bits")) for k, (a, b) in enumerate(zip(edges, edges[1:]))])
-
-
 def _weighted(words: Column) -> Column:
     """Distinct shingles with their weights: longer words say more."""
     def shingles(w: Column) -> Column:
@@ -98,25 +92,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     part = lambda w, p: F.slice(w, F.greatest(p["start"], F.lit(0)) + 1, p["n"] + F.least(p["start"], F.lit(0)))
     laid = (
         known.join(places, "doc_id")
-        .select("doc_id", let(_words("text"), lambda w: F.transform("places", lambda p: F.struct(p["start"].alias("start"), part(w, p).alias("words")))).alias("laid"))
+        .select("doc_id", let(_words("text"), lambda w: F.transform("places", lambda p: F.struct(p["start"].alias("start"), p["n"].alias("n"), part(w, p).alias("words")))).alias("laid"))
         .select("doc_id", F.explode("laid").alias("window"))
-        .select("doc_id", F.greatest("window.start", F.lit(0)).alias("start_word"), F.col("window.words").alias("words"))
+        .select("doc_id", F.greatest("window.start", F.lit(0)).alias("start_word"), "window.n", "window.words")
     )
     prints = stored(
-        laid.select("doc_id", "start_word", fingerprint(F.col("words")).alias("print"), _weighted(F.col("words")).alias("shingles")),
+        laid.select("doc_id", "start_word", "n", fingerprint(F.col("words")).alias("print"), _weighted(F.col("words")).alias("shingles")),
         "fingerprints",
     )
-    index = items.select("item_id", "item_print", "item_shingles", F.explode(_blocks(F.col("item_print"))).alias("block"))
     near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
-    # A pair is taken at the first block in which it agrees, so it is verified once.
-    agreeing = F.filter(F.arrays_zip(_blocks(F.col("print")).alias("a"), _blocks(F.col("item_print")).alias("b")), lambda x: x["a"] == x["b"])
     shared = _weight(F.array_intersect("shingles", "item_shingles"))
     similarity = shared / (_weight(F.col("shingles")) + _weight(F.col("item_shingles")) - shared)
     return (
-        prints.withColumn("block", F.explode(_blocks(F.col("print"))))
-        .join(index, "block")
+        prints.join(items.select("item_id", "n", "item_print"), "n")
         .where(near)
-        .where(F.get(agreeing, F.lit(0))["a"]["k"] == F.col("block.k"))
+        .join(items.select("item_id", "item_shingles"), "item_id")
         .withColumn("similarity", similarity)
         .where(F.col("similarity") >= MIN_SIMILARITY)
         .groupBy("doc_id", "item_id")

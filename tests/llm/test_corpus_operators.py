@@ -150,6 +150,30 @@ def test_leaks_are_found_with_small_edits(spark, odd, empty):
     assert leaks.find_leaks(empty, benchmark).count() == leaks.find_leaks(odd, benchmark.limit(0)).count() == 0
 
 
+def test_every_similar_enough_truncated_passage_is_found(spark):
+    def shingles(words):
+        return {tuple(words[i : i + 5]): len("".join(words[i : i + 5])) for i in range(len(words) - 4)}
+
+    def similarity(a, b):
+        a, b = shingles(a), shingles(b)
+        shared = sum(a[s] for s in a.keys() & b.keys())
+        return shared / (sum(a.values()) + sum(b.values()) - shared)
+
+    items, texts, expected = [], [], set()
+    for i in range(400):
+        size = 15 + i % 45
+        item, other = ([f"{kind}{i}x{k}" for k in range(size)] for kind in "io")
+        items.append((i, " ".join(item)))
+        for cut in range(1, 8):
+            for end, window in enumerate((item[:-cut] + other[:cut], other[:cut] + item[cut:])):
+                texts.append((len(texts), " ".join(other[cut:] * (1 - end) + window + other[cut:])))
+                if similarity(item, window) >= leaks.MIN_SIMILARITY:
+                    expected.add((len(texts) - 1, i))
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in leaks.find_leaks(table(spark, texts), benchmark).collect()}
+    assert len(expected) > 1000 and found == expected
+
+
 def test_shards_are_near_equal_and_gapless(spark, odd, empty):
     docs = table(spark, [(i, "x" * (i % 50)) for i in range(3000)])
     records = virtual_slots.document_records(docs)
