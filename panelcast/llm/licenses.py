@@ -3,6 +3,7 @@
 A notice that may differ by k edits is cut into k + 1 pieces, of which at least one must
 occur unchanged. Plain substring search for those pieces rules out nearly all texts; the
 ``regex`` library then matches the whole notice with at most k errors around each hit.
+Only the common wording may differ: the words that tell licenses apart must stand as they are.
 """
 
 from __future__ import annotations
@@ -20,13 +21,14 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-#: Short notices that are searched with tolerance, with their labels.
+#: Short notices that are searched with tolerance, with their labels. The words in brackets
+#: tell the license from others and must match exactly.
 NOTICES = {
-    "released under the mit license": "mit",
-    "licensed under the apache license version 2 0": "apache-2",
-    "licensed under the gnu general public license version 3": "gpl-3",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "licensed under the mozilla public license version 2 0": "mpl-2",
+    "released under the [mit] license": "mit",
+    "licensed under the [apache] license version [2] 0": "apache-2",
+    "licensed under the [gnu] general public license version [3]": "gpl-3",
+    "licensed under cc by [nc] 4 0": "cc-by-nc",
+    "licensed under the [mozilla] public license version [2] 0": "mpl-2",
     "redistribution and use in source and binary forms": "bsd",
 }
 #: One edit is allowed per this many characters of a notice.
@@ -35,15 +37,29 @@ LETTERS_PER_EDIT = 12
 WORDS = bytes(c if c >= 128 or chr(c).isalnum() else 32 for c in range(256))
 
 
+def _pattern(notice: str, edits: int) -> regex.Pattern:
+    """The best match of a notice, with up to ``edits`` edits in each stretch of common wording."""
+    parts = regex.split(r"\[(\w+)\]", notice)
+    pattern = "(?b)"
+    for common, exact in zip(parts[::2], [*parts[1::2], ""]):
+        # No other number may slip in before a version number.
+        letters = r":\D" if exact.isdigit() else ""
+        other = r"\d" if exact.isdigit() else r"\w"
+        pattern += f"(?:{regex.escape(common)}){{e<={edits}{letters}}}" if common else ""
+        pattern += f"(?<!{other}){exact}(?!{other})" if exact else ""
+    return regex.compile(pattern)
+
+
 class NoticeSearch:
     """Fuzzy search for one notice in a text of words joined by single spaces."""
 
     def __init__(self, notice: str, label: str):
-        self.label, self.size = label, len(notice)
-        self.edits = len(notice) // LETTERS_PER_EDIT
-        cuts = [len(notice) * k // (self.edits + 1) for k in range(self.edits + 2)]
-        self.seeds = [(start, notice[start:end]) for start, end in zip(cuts, cuts[1:])]
-        self.pattern = regex.compile(f"(?b)(?:{regex.escape(notice)}){{e<={self.edits}}}")
+        plain = notice.replace("[", "").replace("]", "")
+        self.label, self.size = label, len(plain)
+        self.edits = len(plain) // LETTERS_PER_EDIT
+        cuts = [len(plain) * k // (self.edits + 1) for k in range(self.edits + 2)]
+        self.seeds = [(start, plain[start:end]) for start, end in zip(cuts, cuts[1:])]
+        self.pattern = _pattern(notice, self.edits)
 
     def __call__(self, text: str) -> list[tuple[int, int, int]]:
         """Spans of the matches and their numbers of edits, in order of their starts."""
@@ -52,8 +68,9 @@ class NoticeSearch:
             at = text.find(seed)
             while at >= 0:
                 low = max(0, at - offset - self.edits)
-                match = self.pattern.search(text, low, at - offset + self.size + self.edits)
-                if match:
+                # One character more shows whether the last word ends there.
+                match = self.pattern.search(text, low, at - offset + self.size + self.edits + 1)
+                if match and sum(match.fuzzy_counts) <= self.edits:
                     found.add((*match.span(), sum(match.fuzzy_counts)))
                 at = text.find(seed, at + 1)
         return sorted(found)

@@ -240,6 +240,32 @@ def test_sentence_pieces_match_the_original_library(spark, odd, empty):
     assert sentence_pieces.encode_documents(empty, model).count() == 0
 
 
+@pytest.mark.parametrize(
+    "text, labels",
+    [
+        ("licensed under the GNU General Public License version 2", ""),
+        ("licensed under the GNU General Public License version 2, 3 files", ""),
+        ("licensed under the GNU General Public License version 30", ""),
+        ("licensed under CC BY-SA 4.0", ""),
+        ("licensed under CC BY-ND 4.0", ""),
+        ("released under the MIR license", ""),
+        ("licensed under the Mozilla Public License version 1.1", ""),
+        ("licensed under the Apache License version 1.1", ""),
+        ("licenced under the GNU Genral Public License version 3", "gpl-3"),
+        ("licenced under CC-BY NC 4.0", "cc-by-nc"),
+        ("relesed under teh MIT license", ""),
+        ("relesed under the MIT licence", "mit"),
+        ("licenced under the Mozilla Public Licence version 2.0", "mpl-2"),
+        ("licenced under the Apache Licence version 2.0", "apache-2"),
+        ("redistribution and use in sources and binary form", "bsd"),
+    ],
+)
+def test_notices_tolerate_edits_only_in_common_wording(text, labels):
+    # The notices are made up for this test, misspellings included.
+    for around in ("{}", "some words {} and more"):
+        assert licenses.read_notices(around.format(text))["labels"] == labels
+
+
 def test_toxicity_on_held_out_texts(spark, odd, empty):
     texts = [(i, prose(i) + (" you vile wretch" if i % 4 == 0 else "")) for i in range(400)]
     docs = table(spark, texts)
