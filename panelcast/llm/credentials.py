@@ -79,13 +79,17 @@ def linked_parts(parts: DataFrame) -> DataFrame:
     keys = ["doc_id", "text_hash"]
     weak = parts.where(F.col("part.kind").isin(list(PARTNERS)))
     near = weak.select(*keys, F.explode(F.array(cell - 1, cell, cell + 1)).alias("cell"), "part")
-    others = parts.select(*keys, cell.alias("cell"), F.col("part").alias("other"))
+    others = parts.select(
+        F.col("doc_id").alias("other_id"), F.col("text_hash").alias("other_hash"), cell.alias("other_cell"), F.col("part").alias("other")
+    )
+    # Texts without an id have parts to link, too.
+    same = F.col("doc_id").eqNullSafe(F.col("other_id")) & (F.col("text_hash") == F.col("other_hash")) & (F.col("cell") == F.col("other_cell"))
     fits = F.lit(False)
     for kind, partners in PARTNERS.items():
         fits = fits | ((F.col("part.kind") == kind) & F.col("other.kind").isin(list(partners)))
     apart = F.col("part.start") != F.col("other.start")
     close = F.abs(F.col("part.start") - F.col("other.start")) <= SCOPE
-    return near.join(others, [*keys, "cell"]).where(fits & apart & close).select(*keys, "part").distinct()
+    return near.join(others, same).where(fits & apart & close).select(*keys, "part").distinct()
 
 
 def scan(docs: DataFrame) -> DataFrame:

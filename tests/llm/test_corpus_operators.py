@@ -214,6 +214,13 @@ def test_credentials_and_their_partners(spark, odd, empty):
     assert credentials.scan(empty).count() == 0
 
 
+def test_linked_keys_without_a_document_id_are_masked(spark):
+    text = f"account_id: bob77 {'Ab3' * 13}Z"  # made up for this test
+    docs = table(spark, [(None, text), (1, text)])
+    assert [[s.kind for s in r.spans] for r in credentials.scan(docs).collect()] == [["identifier", "key"]] * 2
+    assert [r.text for r in credentials.mask(docs).collect()] == ["[secret] [secret]"] * 2
+
+
 def test_license_notices(spark, odd, empty):
     texts = [
         (1, "x Released under the MIT-License. under the mit license"),
