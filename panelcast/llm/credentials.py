@@ -28,7 +28,7 @@ WEAK = (
 KINDS = [kind for kind, _, _ in STRONG + WEAK]
 #: What replaces a credential.
 MASK = "[secret]"
-#: Parts belong together when at most so many characters lie between their starts.
+#: Parts belong together when at most so many characters lie between them.
 SCOPE = 200
 #: Which kinds confirm a weak one.
 PARTNERS = {
@@ -71,16 +71,17 @@ def find(text: Column, kind: str, pattern: str, least: int) -> Column:
 def linked_parts(parts: DataFrame) -> DataFrame:
     """Weak parts of ``parts (doc_id, text_hash, part)`` with a partner in their scope.
 
-    An interval join: every part lies in one cell of SCOPE characters and is compared with
-    the parts of that cell and its neighbours only. A cell holds few parts, because they
-    take up its characters, so the pairs grow with the text and not with its square.
+    An interval join: every part lies in the cells of SCOPE characters that it covers and is
+    compared with the parts of those cells and their neighbours only. A cell holds few parts,
+    because they take up its characters, so the pairs grow with the text and not with its
+    square.
     """
-    cell = F.floor(F.col("part.start") / SCOPE)
+    first, last = F.floor(F.col("part.start") / SCOPE), F.floor(F.col("part.end") / SCOPE)
     keys = ["doc_id", "text_hash"]
     weak = parts.where(F.col("part.kind").isin(list(PARTNERS)))
-    near = weak.select(*keys, F.explode(F.array(cell - 1, cell, cell + 1)).alias("cell"), "part")
+    near = weak.select(*keys, F.explode(F.sequence(first - 1, last + 1)).alias("cell"), "part")
     others = parts.select(
-        F.col("doc_id").alias("other_id"), F.col("text_hash").alias("other_hash"), cell.alias("other_cell"), F.col("part").alias("other")
+        F.col("doc_id").alias("other_id"), F.col("text_hash").alias("other_hash"), F.explode(F.sequence(first, last)).alias("other_cell"), F.col("part").alias("other")
     )
     # Texts without an id have parts to link, too.
     same = F.col("doc_id").eqNullSafe(F.col("other_id")) & (F.col("text_hash") == F.col("other_hash")) & (F.col("cell") == F.col("other_cell"))
@@ -88,7 +89,7 @@ def linked_parts(parts: DataFrame) -> DataFrame:
     for kind, partners in PARTNERS.items():
         fits = fits | ((F.col("part.kind") == kind) & F.col("other.kind").isin(list(partners)))
     apart = F.col("part.start") != F.col("other.start")
-    close = F.abs(F.col("part.start") - F.col("other.start")) <= SCOPE
+    close = F.greatest("part.start", "other.start") - F.least("part.end", "other.end") <= SCOPE
     return near.join(others, same).where(fits & apart & close).select(*keys, "part").distinct()
 
 

@@ -221,6 +221,14 @@ def test_linked_keys_without_a_document_id_are_masked(spark):
     assert [r.text for r in credentials.mask(docs).collect()] == ["[secret] [secret]"] * 2
 
 
+def test_parts_are_linked_across_the_gap_between_them(spark):
+    # Keys and addresses are made up for this test.
+    key, address = "Ab3" * 13 + "Z", "https://store.example.com/x?" + "signature-" * 70
+    texts = [(1, f"{address} {key}"), (2, f"{address} {'z ' * 99} {key}"), (3, f"{address} {'z ' * 100} {key}"), (4, f"{key} {address}")]
+    found = {r.doc_id: [s.kind for s in r.spans] for r in credentials.scan(table(spark, texts)).collect()}
+    assert found == {1: ["endpoint", "key"], 2: ["endpoint", "key"], 3: [], 4: ["key", "endpoint"]}
+
+
 def test_license_notices(spark, odd, empty):
     texts = [
         (1, "x Released under the MIT-License. under the mit license"),
