@@ -28,22 +28,34 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return kept.select("row.*")
 
 
+def _by_text(docs: DataFrame) -> DataFrame:
+    """``docs`` with a hash of each text; merged sources may use an id for several texts."""
+    return docs.withColumn("_text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies.
 
-    Rows that repeat an id are reduced to one; rows without an id stay, as does every text
-    without words.
+    Rows that repeat an id and its text are reduced to one; different texts with one id are
+    different documents. Rows without an id stay, as does every text without words.
     """
-    groups = near_copies.link_near_copies(docs)
-    extra = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).union(kept.where("doc_id is null"))
+    hashed = _by_text(docs)
+    known, keys = hashed.where("doc_id is not null"), ["doc_id", "_text_hash"]
+    groups = near_copies.link_near_copies(known.select(F.col("_text_hash").alias("doc_id"), "text"))
+    groups = stored(groups.withColumnRenamed("doc_id", "_text_hash").distinct(), "near-copy-groups")
+    least = known.groupBy("_text_hash").agg(F.min("doc_id").alias("doc_id")).join(groups.where("n_shingles > 0"), "_text_hash")
+    first = least.groupBy("component_id").agg(F.min(F.struct(*keys)).alias("first")).select("first.*")
+    wordless = known.join(groups.where("n_shingles = 0"), "_text_hash", "left_semi").select(*keys)
+    kept = known.join(first.union(wordless), keys, "left_semi").dropDuplicates(keys)
+    return kept.unionByName(hashed.where("doc_id is null")).select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Removes documents that contain an item of the benchmark."""
-    found = leaks.find_leaks(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Removes documents that contain an item of the benchmark, with or without an id."""
+    hashed = _by_text(docs)
+    found = leaks.find_leaks(hashed.select(F.col("_text_hash").alias("doc_id"), "text"), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    leaking = found.select(F.col("doc_id").alias("_text_hash")).distinct()
+    return hashed.join(leaking, "_text_hash", "left_anti").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from panelcast.llm import (
     components,
     credentials,
@@ -174,6 +175,18 @@ def test_every_similar_enough_truncated_passage_is_found(spark):
     assert len(expected) > 1000 and found == expected
 
 
+def test_pipeline_judges_texts_that_share_an_id_one_by_one(spark, tmp_path):
+    item = prose(7777, 60)
+    spark.createDataFrame([(9, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    texts = [(1, prose(1)), (2, prose(2)), (2, prose(3)), (2, prose(3)), (2, prose(1)), (3, f"{prose(4)} {item}"), (3, prose(5))]
+    texts += [(4, ""), (5, ""), (None, prose(1)), (None, item)]
+    rows = lambda df: collections.Counter((r.doc_id, r.text) for r in df.collect())
+    kept = corpus_pipeline.drop_near_copies(spark, table(spark, texts), str(tmp_path))
+    assert rows(kept) == collections.Counter(texts[:3] + texts[5:])
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, kept, str(tmp_path))
+    assert rows(clean) == collections.Counter(texts[:3] + texts[6:-1])
+
+
 def test_shards_are_near_equal_and_gapless(spark, odd, empty):
     docs = table(spark, [(i, "x" * (i % 50)) for i in range(3000)])
     records = virtual_slots.document_records(docs)
