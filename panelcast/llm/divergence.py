@@ -22,6 +22,11 @@ MAX_CLASS_DISTANCE = 0.3
 #: ... or when its classes and its common words both exceed these lower bounds.
 ODD_CLASS_DISTANCE = 0.2
 ODD_WORD_DISTANCE = 0.24
+#: Common words this far off refuse a document alone: it is a word list or in another
+#: language than its label says. Shorter texts vary more.
+MAX_WORD_DISTANCE = 0.3
+MAX_SHORT_WORD_DISTANCE = 0.4
+SHORT_WORDS = 80
 #: Frequent function words of English, German, Spanish and French.
 COMMON_WORDS = (
     "the of and to in is that for it was with as be by on are at this from or "
@@ -113,7 +118,8 @@ def judge(docs: DataFrame) -> DataFrame:
     ``base_failed`` marks texts of under 10 words or with over a fifth of their words in
     repeated five-word windows. The others make up their language's reference histograms
     (rows without a language form a group of their own). ``kept`` also asks for distances
-    within bounds, where the text is long enough to tell.
+    within bounds, where the text is long enough to tell. Rows without a language may mix
+    several, so their common words alone don't refuse them.
     """
     n = F.col("n_words")
     failed = (n < 10) | (100 * F.col("n_repeat_words") > 20 * n)
@@ -133,7 +139,12 @@ def judge(docs: DataFrame) -> DataFrame:
     )
     classes = F.when(F.col("word_chars") >= LEAST_LETTERS, F.col("class_distance"))
     common = F.when(n >= LEAST_WORDS, F.col("word_distance"))
-    refused = (classes > MAX_CLASS_DISTANCE) | ((classes > ODD_CLASS_DISTANCE) & (common > ODD_WORD_DISTANCE))
+    far = common > F.when(n < SHORT_WORDS, MAX_SHORT_WORD_DISTANCE).otherwise(MAX_WORD_DISTANCE)
+    refused = (
+        (classes > MAX_CLASS_DISTANCE)
+        | ((classes > ODD_CLASS_DISTANCE) & (common > ODD_WORD_DISTANCE))
+        | ((F.col("lang") != "") & far)
+    )
     return (
         counted.join(references, "lang", "left")
         .withColumn("class_distance", distance(F.col("classes"), F.col("usual_classes")))

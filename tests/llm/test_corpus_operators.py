@@ -242,6 +242,19 @@ def test_parts_are_linked_across_the_gap_between_them(spark):
     assert found == {1: ["endpoint", "key"], 2: ["endpoint", "key"], 3: [], 4: ["key", "endpoint"]}
 
 
+def test_word_lists_and_wrongly_labelled_languages_are_refused(spark):
+    def written(seed, common):
+        draw = random.Random(seed)
+        words = [draw.choice(common if draw.random() < 0.45 else WORDS) for _ in range(300)]
+        return ". ".join(" ".join(words[i : i + 12]).capitalize() for i in range(0, 300, 12)) + "."
+
+    english, german = divergence.COMMON_WORDS[:21], divergence.COMMON_WORDS[22:44]
+    rows = [(i, written(i, german if i % 2 else english), "de" if i % 2 else "en") for i in range(60)]
+    rows += [(100, written(100, german), "en"), (101, written(101, WORDS), "en"), (102, written(102, english), "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in divergence.judge(docs).where("not kept").collect()} == {100, 101, 102}
+
+
 def test_license_notices(spark, odd, empty):
     texts = [
         (1, "x Released under the MIT-License. under the mit license"),
