@@ -9,6 +9,7 @@ line for training data.
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,6 +26,12 @@ TYPES = {
     "integer": int,
     "null": type(None),
 }
+#: Schema keywords that are checked, and those that ask for nothing.
+CHECKED = set(
+    "type enum minimum maximum minLength maxLength minItems maxItems pattern anyOf allOf "
+    "properties required additionalProperties items".split()
+)
+NOTES = set("title description default examples deprecated readOnly writeOnly $schema $id $comment".split())
 
 
 def canonical(value: object) -> str:
@@ -40,29 +47,65 @@ def canonical(value: object) -> str:
     return json.dumps(plain(value), sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
 
 
-def problems(value: object, schema: dict, at: str = "arguments") -> list[str]:
-    """What a value breaks of a JSON schema's types, required keys, enums and ranges."""
-    kind = schema.get("type")
-    if kind and (not isinstance(value, TYPES[kind]) or isinstance(value, bool) and kind in ("number", "integer")):
-        return [f"{at}: not {kind}"]
+def _has_type(value: object, kind: str) -> bool:
+    if isinstance(value, bool) and kind in ("number", "integer"):
+        return False
+    return isinstance(value, TYPES.get(kind, ()))
+
+
+def _size_problems(value: object, schema: dict, at: str) -> list[str]:
+    """What a text or list breaks of a schema's lengths and pattern."""
     found = []
+    for kind, least, most in ((str, "minLength", "maxLength"), (list, "minItems", "maxItems")):
+        if isinstance(value, kind) and not schema.get(least, 0) <= len(value) <= schema.get(most, len(value)):
+            found.append(f"{at}: length out of range")
+    if isinstance(value, str) and "pattern" in schema:
+        try:
+            if not re.search(schema["pattern"], value):
+                found.append(f"{at}: does not match the pattern")
+        except re.error:
+            found.append(f"{at}: pattern of the schema cannot be read")
+    return found
+
+
+def problems(value: object, schema: dict | bool, at: str = "arguments") -> list[str]:
+    """What a value breaks of a JSON schema; keywords that are not checked are named, too."""
+    if isinstance(schema, bool):
+        return [] if schema else [f"{at}: not allowed"]
+    found = [f"{at}: schema keyword {k} is not checked" for k in sorted(schema.keys() - CHECKED - NOTES)]
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else kinds
+    if kinds and not any(_has_type(value, kind) for kind in kinds):
+        return [*found, f"{at}: not {' or '.join(kinds)}"]
     if "enum" in schema and value not in schema["enum"]:
         found.append(f"{at}: not among the allowed values")
     if isinstance(value, (int, float)) and not schema.get("minimum", value) <= value <= schema.get("maximum", value):
         found.append(f"{at}: out of range")
+    found += _size_problems(value, schema, at)
+    if "anyOf" in schema and all(problems(value, choice, at) for choice in schema["anyOf"]):
+        found.append(f"{at}: fits none of the alternatives")
+    found += [x for part in schema.get("allOf", []) for x in problems(value, part, at)]
     if isinstance(value, dict):
-        known = schema.get("properties", {})
+        known, others = schema.get("properties", {}), schema.get("additionalProperties", True)
         found += [f"{at}.{k}: missing" for k in schema.get("required", []) if k not in value]
         for k, v in value.items():
-            if k in known:
-                found += problems(v, known[k], f"{at}.{k}")
-            elif schema.get("additionalProperties") is False:
+            if k not in known and others is False:
                 found.append(f"{at}.{k}: unknown")
+            else:
+                found += problems(v, known.get(k, others), f"{at}.{k}")
     if isinstance(value, list) and "items" in schema:
         found += [x for i, v in enumerate(value) for x in problems(v, schema["items"], f"{at}[{i}]")]
     return found
 
 
+def _checked_by(values: object, rules: str) -> list[str]:
+    """``problems`` by a schema's JSON text, which may itself be malformed."""
+    try:
+        return problems(values, json.loads(rules))
+    except (AttributeError, TypeError, ValueError):
+        return ["the tool's schema cannot be read"]
+
+
 def depths(calls: DataFrame) -> DataFrame:
     """Number of calls before each of ``calls (conv_id, call_id, after)`` in its chain.
 
@@ -117,7 +160,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) ->
             try:
                 values = json.loads(text or "{}")
                 body = {"tool": name, "arguments": values, "result": result}
-                found = problems(values, json.loads(rules)) if rules else ["no single schema for the tool"]
+                found = _checked_by(values, rules) if rules else ["no single schema for the tool"]
                 rows.append(("; ".join(found) or None, canonical(body)))
             except (ValueError, RecursionError):
                 rows.append(("arguments are not JSON", None))

@@ -1,5 +1,7 @@
 """Tool-call linking on a made-up conversation log."""
 
+import pytest
+
 from panelcast.llm.tool_calls import canonical, link_tool_calls, problems
 
 CALLS = "conv_id long, call_id string, position long, after string, tool string, arguments string"
@@ -44,3 +46,21 @@ def test_schema_rules_and_canonical_form():
         "arguments[3]: not integer",
     ]
     assert canonical({"b": [1.0, 1.5], "a": "é"}) == '{"a":"é","b":[1,1.5]}'
+
+
+@pytest.mark.parametrize(
+    "value, schema, expected",
+    [
+        (None, {"type": ["string", "null"]}, []),
+        (3, {"type": ["string", "null"]}, ["arguments: not string or null"]),
+        ("ab", {"pattern": "^b"}, ["arguments: does not match the pattern"]),
+        ("ab", {"maxLength": 1}, ["arguments: length out of range"]),
+        ([], {"minItems": 1}, ["arguments: length out of range"]),
+        (3, {"anyOf": [{"type": "string"}, {"minimum": 4}]}, ["arguments: fits none of the alternatives"]),
+        ({"a": 1}, {"additionalProperties": {"type": "string"}}, ["arguments.a: not string"]),
+        (3, {"multipleOf": 2, "title": "x"}, ["arguments: schema keyword multipleOf is not checked"]),
+        (3, {"type": "text"}, ["arguments: not text"]),
+    ],
+)
+def test_schema_keywords_are_checked_or_named(value, schema, expected):
+    assert problems(value, schema) == expected
