@@ -13,14 +13,17 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from panelcast.llm import (
+    collocations,
     divergence,
     leaks,
     licenses,
+    merkle,
     near_copies,
     credentials,
     sentence_pieces,
     token_blocks,
     toxicity,
+    vector_search,
     virtual_slots,
 )
 from panelcast.llm.encoding import worker_encoder
@@ -114,3 +117,35 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Hashes all documents into one root and checks every row against it.
+
+    To show that changes are noticed, about a seventh of the rows are checked with a wrong
+    ``n_chars``; they must fail, unless the value is missing.
+    """
+    docs = _table(spark, folder, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    digest = lambda n_chars: merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    changed = F.when(altered & F.col("n_chars").isNotNull(), digest(F.col("n_chars") + 1))
+    leaves = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("digest"), changed.alias("changed"))
+    return merkle.manifest(leaves, "lang", "doc_id").select(
+        "doc_id",
+        F.col("digest").alias("leaf"),
+        "subroot",
+        "root",
+        merkle.proof_digest(F.col("path")).alias("proof_sha256"),
+        merkle.fold(F.coalesce("changed", "digest"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Finds the 20 nearest vectors of every row whose id is divisible by 20."""
+    vectors = vector_search.usable(_table(spark, folder, "embeddings"), "vec_id", "embedding")
+    return vector_search.nearest(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """Finds the 2,000 phrases of each language whose words belong together most."""
+    return collocations.best_phrases(_table(spark, folder, "documents"))
