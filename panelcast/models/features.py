@@ -25,6 +25,9 @@ NUMERIC = [
 ]
 LABEL = "accidents"
 FEATURES_USED = CATEGORICAL + NUMERIC
+# Inputs of ``point_in_time_features``: the risk score and category use the latest year.
+PAST_CATEGORICAL = ["region", "region_type"]
+PAST_NUMERIC = [name for name in NUMERIC if name != "risk_score"]
 
 GROWTH_LOW, GROWTH_HIGH = -80.0, 120.0
 

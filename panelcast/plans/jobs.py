@@ -18,6 +18,7 @@ from panelcast.models import encoding as enc
 from panelcast.models import evaluation
 from panelcast.models import features as feat
 from panelcast.operators import forecast as fc
+from panelcast.plans import backtest
 from panelcast.plans import train as train_plan
 from panelcast.plans.prepare import (
     PANEL_COLUMNS,
@@ -568,6 +569,11 @@ def run_all_stages(spark: SparkSession, folder: str) -> DataFrame:
     return train_plan.train_and_forecast(panel, _store(spark, folder, "stages-model")).forecast
 
 
+def forecast_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each candidate's forecasts from 2020, 2021 and 2022 would have missed up to 2023."""
+    return backtest.forecast_backtest(_rows(spark, folder), list(YEARS[1:-1]), LAST_YEAR)
+
+
 # ---- streaming ingestion ------------------------------------------------------------
 
 
