@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import clean, ranks, reports, reshape, series, summary, totals
+from panelcast.operators import audit, clean, ranks, reports, reshape, series, summary, totals
 from panelcast.models import candidates as cands
 from panelcast.models import encoding as enc
 from panelcast.models import evaluation
@@ -27,6 +27,7 @@ from panelcast.plans.prepare import (
     build_panel_from,
     clean_lines,
     measures,
+    tables_of,
 )
 from panelcast.session import cut_lineage
 from panelcast.sources import exports as ex
@@ -161,9 +162,13 @@ def entity_vs_average(spark: SparkSession, folder: str, region: str = "Velmora")
 
 
 def prepare_panel(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Cleans the sheet and stores panel, summary and totals in place of earlier ones."""
+    """Cleans the sheet and stores panel, summary and totals in place of earlier ones.
+
+    The sheet is cleaned once for all three.
+    """
     store = store or _store(spark, folder, "panel")
-    t = _tables(spark, folder)
+    lk = read_lookups(spark, folder)
+    t = tables_of(cut_lineage(base_panel(read_sheet(spark, folder), lk.aliases, lk.members)))
     version = st.write_version(spark, store, {"panel": t.panel, "summary": t.summary, "totals": t.totals})
     return spark.read.parquet(f"{store}/{version}/panel").select(*PANEL_COLUMNS)
 
@@ -403,9 +408,20 @@ def rank_check(spark: SparkSession, folder: str) -> DataFrame:
     return ranks.rank_check(clean_lines(read_sheet(spark, folder), read_lookups(spark, folder).aliases))
 
 
-# ---- stored tables, exports and the relational fact table ---------------------------
+def sheet_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Lists the sheet's cells that cleaning would lose or that contradict other cells."""
+    return audit.sheet_audit(clean_lines(read_sheet(spark, folder), read_lookups(spark, folder).aliases))
 
 
+def lookup_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Finds territory and coordinate entries without a region, and the region they may mean."""
+    lk = read_lookups(spark, folder)
+    tables = {"territory_members": lk.members, "region_coordinates": read_table(spark, folder, "region_coordinates")}
+    return audit.lookup_gaps(clean_lines(read_sheet(spark, folder), lk.aliases), tables)
+
+
+# ---- stored tables, exports and the relational fact table ---------------------------
+
 
 def _store(spark: SparkSession, folder: str, kind: str) -> str:
     key = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
@@ -436,15 +452,26 @@ def csv_export(spark: SparkSession, folder: str, out: str | None = None) -> Data
 
 
 def load_fact_table(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
-    """Write the fact table (replacing it) and read it back; see ``check_constraints``."""
-    path = path or f"{_store(spark, folder, 'fact')}/accidents_state_year"
+    """Write the fact table (replacing it), check its constraints and read it back.
+
+    Rows that break a constraint stay in the table and are listed in a table beside it,
+    which has the same name with ``-breaches`` at the end.
+    """
+    path = path or _fact_path(spark, folder)
     ex.write_fact_table(_tables(spark, folder).panel, path)
-    return spark.read.parquet(path)
+    fact = spark.read.parquet(path)
+    ex.check_constraints(fact).write.mode("overwrite").parquet(f"{path}-breaches")
+    return fact
+
+
+def _fact_path(spark: SparkSession, folder: str) -> str:
+    return f"{_store(spark, folder, 'fact')}/accidents_state_year"
 
 
 def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    fact = load_fact_table(spark, folder)
-    return ex.check_constraints(fact)
+    """Loads the fact table and lists its rows that break a constraint."""
+    load_fact_table(spark, folder)
+    return spark.read.parquet(f"{_fact_path(spark, folder)}-breaches")
 
 
 def period_totals_sql(spark: SparkSession, folder: str) -> DataFrame:

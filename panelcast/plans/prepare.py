@@ -109,7 +109,13 @@ def build_panel(
     weights: RiskWeights = DEFAULT_WEIGHTS,
 ) -> PanelTables:
     """Panel, summary and totals as lazy DataFrames over the given sheet."""
-    base = base_panel(sheet, aliases, members, layout)
+    return tables_of(base_panel(sheet, aliases, members, layout), layout, weights)
+
+
+def tables_of(
+    base: DataFrame, layout: SheetLayout = DEFAULT_LAYOUT, weights: RiskWeights = DEFAULT_WEIGHTS
+) -> PanelTables:
+    """Panel, summary and totals from the rows of ``base_panel``."""
     summary = entity_summary(base, layout.years, weights)
     panel = attach_risk(base, summary).select(*PANEL_COLUMNS)
     totals = period_totals(base)

@@ -31,6 +31,8 @@ def test_fact_table_and_constraints(spark, small_dir, tmp_path):
     assert fact.select("id").distinct().count() == fact.count()
     breaches = ex.check_constraints(fact).collect()
     assert all(b["rule"] == "state_name_length" for b in breaches)
+    stored = spark.read.parquet(f"{path}-breaches").collect()
+    assert breaches and sorted(map(tuple, stored)) == sorted(map(tuple, breaches))
     dup = fact.unionByName(fact.limit(1))
     rules = {b["rule"] for b in ex.check_constraints(dup).collect()}
     assert {"id_repeated", "key_repeated"} <= rules
