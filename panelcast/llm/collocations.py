@@ -42,8 +42,10 @@ SLOTS = 1 << 24
 #: Marks of a phrase: it is frequent, its continuations may score enough, or its beginnings may.
 FREQUENT, OPENS, CLOSES = 1, 2, 4
 #: Words counted together in a task, and texts and bytes cut into words at once.
-WORDS_AT_ONCE = 4_000_000
+WORDS_AT_ONCE = 3_000_000
 TEXTS, PIECE = 1_000, 4_000_000
+#: Pairs whose marks are looked up at once.
+BLOCK = 200_000
 #: Pairs above the first threshold, as a multiple of the phrases wanted, and its growth.
 FIRST, GROWTH = 2, 8
 
@@ -89,9 +91,21 @@ def _slots(hashes: list[np.ndarray], count: int) -> np.ndarray:
     return (mixed(total) % np.uint64(count)).astype(np.int64)
 
 
-def _pair_numbers(text: np.ndarray, count: int) -> np.ndarray:
-    """Numbers of all pairs of neighbours."""
-    return text[:-1].astype(np.int64) * count + text[1:]
+def _gapless(numbers: np.ndarray) -> np.ndarray:
+    """Numbers from 0 in place of others, so that two of them fit one key."""
+    return np.unique(numbers, return_inverse=True)[1]
+
+
+def _keys(text: np.ndarray, at: np.ndarray, size: int, count: int) -> np.ndarray:
+    """One number for each phrase of ``size`` words (of ``count``) that starts at ``at``."""
+    pair = lambda start: text[start].astype(np.int64) * count + text[start + 1]
+    if size == 1:
+        return text[at]
+    if size == 2:
+        return pair(at)
+    if size == 3:
+        return _gapless(pair(at)) * count + text[at + 2]
+    return _gapless(pair(at)) * len(at) + _gapless(pair(at + 2))
 
 
 def _all_words(words: _Words, lang: str, text: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -110,8 +124,11 @@ def _frequent_pairs(marks: np.ndarray) -> Callable:
 
 def _grown_pairs(marks: np.ndarray) -> Callable:
     def starts(words: _Words, lang: str, text: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        hashes = words.hashes(lang)[text]
-        pair = marks[_slots([hashes[:-1], hashes[1:]], len(marks))]
+        hashes = words.hashes(lang)
+        pair = np.empty(len(text) - 1, np.uint8)
+        for start in range(0, len(pair), BLOCK):
+            here = hashes[text[start : start + BLOCK + 1]]
+            pair[start : start + BLOCK] = marks[_slots([here[:-1], here[1:]], len(marks))]
         pair[(text[:-1] == 0) | (text[1:] == 0)] = 0
         inner = pair[:-1] & pair[1:] & FREQUENT > 0
         yield 3, inner & ((pair[:-1] & OPENS) | (pair[1:] & CLOSES) > 0)
@@ -127,19 +144,9 @@ def _count(docs: DataFrame, starts: Callable) -> DataFrame:
         for lang, words in all_words.items():
             text = np.concatenate([*words.texts, np.zeros(LONGEST, np.int32)])
             names = pa.array(list(words.numbers), pa.binary()).cast(pa.string())
-            pairs = None
             for size, selected in starts(words, lang, text):
                 at = np.flatnonzero(selected)
-                if size == 1:
-                    key = text[at].astype(np.int64)
-                else:
-                    key = _pair_numbers(text, len(names))
-                    if size > 2:
-                        # Pairs are numbered anew without gaps, so that two numbers fit one key.
-                        pairs = np.unique(key, return_inverse=True)[1] if pairs is None else pairs
-                        key = pairs[:-2] * len(text) + pairs[2:] if size == 4 else pairs[:-1] * len(text) + text[2:]
-                    key = key[at]
-                _, first, count = np.unique(key, return_index=True, return_counts=True)
+                _, first, count = np.unique(_keys(text, at, size, len(names)), return_index=True, return_counts=True)
                 parts = [names.take(pa.array(text[at[first] + k])) for k in range(size)]
                 phrase = pc.binary_join_element_wise(*parts, " ") if size > 1 else parts[0]
                 columns = [pa.array([lang] * len(first), pa.string()), phrase, pa.array(np.full(len(first), size, np.int32)), pa.array(count)]
