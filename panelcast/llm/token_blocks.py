@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 #: A block closes after the document with which it reaches this many ids.
 BLOCK_IDS = 1 << 18
+#: Texts encoded at once, which bounds the words held in memory.
+TEXTS = 500
 BLOCK_SCHEMA = (
     "part int, block int, first long, doc_ids array<long>, ends array<long>, bits int, packed binary"
 )
@@ -78,7 +80,7 @@ def pack_documents(
             row = (part, block, first, doc_ids, ends.tolist(), bits, pack(ids, bits))
             return pd.DataFrame([row], columns=["part", "block", "first", "doc_ids", "ends", "bits", "packed"])
 
-        for batch in batches:
+        for batch in (whole.iloc[k : k + TEXTS] for whole in batches for k in range(0, len(whole), TEXTS)):
             known = batch["known"].to_numpy()
             for doc_id, is_known, ids in zip(batch["doc_id"].tolist(), known, encode(batch["text"].tolist())):
                 doc_ids.append(doc_id if is_known else None)
