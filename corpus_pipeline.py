@@ -15,22 +15,26 @@ from panelcast.llm.jobs import tokenizer_file
 from panelcast.llm.storage import stored
 
 
+def _by_text(docs: DataFrame) -> DataFrame:
+    """``docs`` with a hash of each text; merged sources may use an id for several texts."""
+    return docs.withColumn("_text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Removes documents that the toxicity model gives 0.5 or more.
 
     The model learns from the labelled documents that reach this stage. Without labels
-    nothing is known to be toxic, so every document stays.
+    nothing is known to be toxic, so every document stays. Null and empty texts score as texts
+    without words.
     """
     weights = toxicity.train(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     if not weights.any():
         return docs
-    kept = toxicity.score(docs.withColumn("row", F.struct(*docs.columns)), weights).where("toxicity < 0.5")
-    return kept.select("row.*")
-
-
-def _by_text(docs: DataFrame) -> DataFrame:
-    """``docs`` with a hash of each text; merged sources may use an id for several texts."""
-    return docs.withColumn("_text_hash", F.xxhash64(F.coalesce("text", F.lit(""))))
+    hashed = _by_text(docs)
+    # Only hashes of toxic texts leave the scoring, so no task holds whole rows beside it.
+    scores = toxicity.score(hashed.select("_text_hash", "text"), weights)
+    toxic = stored(scores.where("toxicity >= 0.5").select("_text_hash").distinct(), "toxic-texts")
+    return hashed.join(toxic, "_text_hash", "left_anti").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
