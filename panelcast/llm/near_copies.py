@@ -1,7 +1,8 @@
 """Near copies by an exact Jaccard join of word-shingle sets, through prefix trees.
 
 Most documents have no near copy, and it shows cheaply: too many of their shingles occur
-nowhere else. The others' sets follow one global order, rarest shingle first. Read from
+nowhere else. Each document dropped for that leaves fewer places where the others' shingles
+occur, so those that remain are counted again until hardly any go. Their sets follow one global order, rarest shingle first. Read from
 that end, two sets that are similar enough share a shingle among their first few, so only
 documents that meet there can be linked. Such documents are put in prefix trees read from
 the frequent end, where near copies run along the same branches: a branch's overlap with a
@@ -11,11 +12,11 @@ asked similarity are left out.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -26,6 +27,8 @@ from panelcast.llm.words import shingle_hashes, word_hashes
 #: Share of all shingles, by hash, that are counted to find documents without partners.
 #: It decides how many go on to the join, not which links are found.
 COUNTED = 0.3
+#: Another count pays as long as the last one left at most this share of the sets.
+SHRINKING = 0.9
 #: About as many sets of one group make a block; a task compares two blocks.
 BLOCK = 3000
 
@@ -151,13 +154,11 @@ def link_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Da
     usable = sets.where("known and n_shingles > 0")
     # Equal sets are one node from here on; its text is read again from its smallest id.
     nodes = usable.groupBy("set_id").agg(F.min("doc_id").alias("least_id"), F.min("n_shingles").alias("n"))
-    holders = usable.select("set_id", F.explode("counted").alias("token")).groupBy("token")
-    own = holders.agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("other")).where("set_id = other")
-    alone = own.groupBy("set_id").agg(F.count("*").alias("n_own"))
+    alone = _alone(usable.select("set_id", F.explode("counted").alias("token")))
     partnered = nodes.join(alone, "set_id", "left").where(F.coalesce("n_own", F.lit(0)) <= allowed(F.col("n")))
     candidates = stored(partnered.select("set_id", "least_id"), "candidates")
 
-    ordered = _rarest_first(plain, candidates, shingle)
+    ordered = _rarest_first(_partnered(_candidate_sets(plain, candidates, shingle), allowed))
     start = F.slice("ordered", 1, (allowed(F.size("ordered")) + 1).cast("int"))
     first = ordered.select("set_id", F.explode(start).alias("x")).where("x.df > 1").select("set_id", "x.token")
     meeting = first.groupBy("token").agg(F.min("set_id").alias("b"))
@@ -176,19 +177,47 @@ def link_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Da
     )
 
 
-def _rarest_first(docs: DataFrame, candidates: DataFrame, shingle: int) -> DataFrame:
-    """The candidates' sets as ``set_id, ordered``, an array of (df, token) in order."""
+def _alone(tokens: DataFrame) -> DataFrame:
+    """How many shingles of each set in ``tokens (set_id, token)`` no other set there holds."""
+    holders = tokens.groupBy("token").agg(F.min("set_id").alias("set_id"), F.max("set_id").alias("other"))
+    return holders.where("set_id = other").groupBy("set_id").agg(F.count("*").alias("n_own"))
 
-    def exploded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def _candidate_sets(docs: DataFrame, candidates: DataFrame, shingle: int) -> DataFrame:
+    """The candidates' whole sets as ``set_id, tokens``, read again from their smallest ids."""
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text in batch["text"]:
-                tokens = shingle_set(text, shingle)
-                yield pd.DataFrame({"set_id": _set_id(tokens), "token": tokens})
+            found = [shingle_set(text, shingle) for text in batch["text"]]
+            yield pd.DataFrame({"set_id": [_set_id(x) for x in found], "tokens": found})
 
     ids = candidates.select(F.col("least_id").alias("doc_id")).distinct()
-    texts = docs.where("known").join(ids, "doc_id", "left_semi").select("text").distinct()
-    tokens = texts.mapInPandas(exploded, "set_id long, token long")
-    tokens = stored(tokens.join(candidates.select("set_id"), "set_id", "left_semi"), "candidate-shingles").distinct()
+    texts = docs.where("known").join(ids, "doc_id", "left_semi").select("text")
+    sets = texts.mapInPandas(read, "set_id long, tokens array<long>")
+    # An id may stand for several texts, and a text may be repeated.
+    sets = sets.join(candidates.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"])
+    return stored(sets, "candidate-sets")
+
+
+def _partnered(sets: DataFrame, allowed: Callable[[Column], Column]) -> DataFrame:
+    """``sets (set_id, tokens)`` without those that can have no partner among the others.
+
+    A set's partner may lack ``allowed`` of its shingles, so a set with more of its own goes.
+    """
+    before = sets.count()
+    while True:
+        alone = _alone(sets.select("set_id", F.explode("tokens").alias("token")))
+        enough = F.coalesce("n_own", F.lit(0)) <= allowed(F.size("tokens"))
+        sets = stored(sets.join(alone, "set_id", "left").where(enough).select("set_id", "tokens"), "partnered-sets")
+        left = sets.count()
+        if left >= SHRINKING * before:
+            return sets
+        before = left
+
+
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    """``sets (set_id, tokens)`` as ``set_id, ordered``, an array of (df, token) in order."""
+    tokens = sets.select("set_id", F.explode("tokens").alias("token"))
     counts = tokens.groupBy("token").agg(F.count("*").alias("df")).where("df > 1")
     known = tokens.join(counts, "token", "left").withColumn("x", F.struct(F.coalesce("df", F.lit(1)).alias("df"), "token"))
     return stored(known.groupBy("set_id").agg(F.sort_array(F.collect_list("x")).alias("ordered")), "ordered-sets")

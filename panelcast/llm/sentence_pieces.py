@@ -76,9 +76,11 @@ class SentencePieces:
         rules = proto.normalizer_spec
         names = [p.piece for p in proto.pieces if p.type == NORMAL]
         # No token spans the place before a marker or around a line break unless a piece
-        # does; rules that look at the whole text also forbid cutting it.
+        # does; rules that look at the whole text also forbid cutting it. Without byte
+        # fallback, neighbouring unknown characters are one token wherever they stand.
         self.whole = bool(
-            rules.precompiled_charsmap
+            not proto.trainer_spec.byte_fallback
+            or rules.precompiled_charsmap
             or rules.remove_extra_whitespaces
             or any(re.search(f"[^{MARKER}]{MARKER}|\\n", name) for name in names)
         )
@@ -113,8 +115,15 @@ class SentencePieces:
         self.differing.update(p for p, a, b in zip(pieces, ids, expected) if a != b)
 
     def encode(self, texts: Sequence[str | None]) -> list[np.ndarray]:
+        if self.whole:  # whole texts seldom repeat
+            self.forget()
         return self.encoder(texts)
 
+    def forget(self) -> None:
+        """Frees the memory of the parts encoded so far."""
+        self.encoder.cache = {}
+        self.differing = set()
+
     def agrees(self, text: str | None) -> bool:
         """Whether the original library gives the same ids for an encoded text."""
         return not self.differing or self.differing.isdisjoint(self.split(text or ""))
@@ -126,7 +135,7 @@ class SentencePieces:
 
 @lru_cache(maxsize=1)
 def worker_pieces(model: bytes) -> SentencePieces:
-    """One encoder per Python worker, so its tasks share the cache of encoded parts."""
+    """One encoder per Python worker, so that each of its tasks needn't build one."""
     return SentencePieces(model)
 
 
@@ -155,6 +164,7 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
                     "round_trip": pa.array([pieces.decode(x) == text for x, text in zip(ids, texts)]),
                 }
                 yield pa.RecordBatch.from_pydict(columns)
+        pieces.forget()  # the worker outlives its task and may serve other jobs next
 
     schema = "doc_id long, token_ids array<int>, n_tokens int, parity boolean, round_trip boolean"
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(encoded, schema)
