@@ -2,9 +2,10 @@
 
 A passage can only reach the similarity asked for if it shares a word shingle with the
 item. Such a shared shingle says where the item would start, so windows are laid there
-and nowhere else. Each window's fingerprint is compared with those of all items of its
-size, which rules out nearly all unrelated pairs. An exact weighted shingle similarity
-then decides.
+and nowhere else. Fingerprints are cut into blocks: if two differ in at most RADIUS bits,
+one of their blocks differs in at most BLOCK_BITS. Every item is therefore listed under all
+values that near each of its blocks, and a window meets only the items listed under one of
+its own. An exact weighted shingle similarity then decides.
 """
 
 from __future__ import annotations
@@ -17,9 +18,14 @@ from panelcast.llm.storage import stored
 
 SHINGLE = 5
 MIN_SIMILARITY = 0.8
-#: Largest Hamming distance of two 64-bit fingerprints that are compared further. Unrelated
-#: ones differ in about 32 bits; passages cut off as far as MIN_SIMILARITY allows in up to 20.
-RADIUS = 24
+#: Blocks of a 64-bit fingerprint, and the bits in which a block may differ.
+BLOCKS, BLOCK_BITS = 4, 4
+WIDTH = 64 // BLOCKS
+#: Largest Hamming distance at which the blocks are sure to find every pair.
+RADIUS = BLOCKS * (BLOCK_BITS + 1) - 1
+#: Pairs that share a block are compared further up to this distance. Unrelated fingerprints
+#: differ in about 32 bits; passages cut off as far as MIN_SIMILARITY allows seldom in over 20.
+FARTHEST = 24
 
 
 def _words(text: str) -> Column:
@@ -42,6 +48,29 @@ def fingerprint(words: Column) -> Column:
     return let(F.transform(words, lambda w: F.xxhash64(w)), merged)
 
 
+def _blocks(print_: str) -> Column:
+    """The blocks of a fingerprint as an array of ``(block, value)``."""
+    value = lambda b: F.call_function("shiftrightunsigned", F.col(print_), b * WIDTH).bitwiseAND(F.lit(2**WIDTH - 1))
+    return F.transform(F.sequence(F.lit(0), F.lit(BLOCKS - 1)), lambda b: F.struct(b.alias("block"), value(b).alias("value")))
+
+
+def near_prints(prints: DataFrame, items: DataFrame) -> DataFrame:
+    """Pairs ``n, print, item_id`` of near fingerprints among windows and items of one size.
+
+    ``prints (n, print)`` and ``items (item_id, n, item_print)`` that differ in at most RADIUS
+    bits are all found; so are most pairs up to FARTHEST, and none beyond.
+    """
+    masks = ",".join(str(m) for m in range(2**WIDTH) if m.bit_count() <= BLOCK_BITS)
+    masks = F.split(F.lit(masks), ",").cast("array<bigint>")
+    listed = items.select("item_id", "n", "item_print", F.explode(_blocks("item_print")).alias("x"))
+    listed = listed.select("item_id", "n", "item_print", "x.block", "x.value", F.explode(masks).alias("mask"))
+    listed = stored(listed.withColumn("value", F.col("value").bitwiseXOR(F.col("mask"))).drop("mask"), "item-blocks")
+    met = prints.select("n", "print").distinct().select("n", "print", F.explode(_blocks("print")).alias("x"))
+    met = met.select("n", "print", "x.block", "x.value").join(listed, ["n", "block", "value"])
+    near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= FARTHEST
+    return met.where(near).select("n", "print", "item_id").distinct()
+
+
 def _weighted(words: Column) -> Column:
     """Distinct shingles with their weights: longer words say more."""
     def shingles(w: Column) -> Column:
@@ -100,12 +129,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         laid.select("doc_id", "start_word", "n", fingerprint(F.col("words")).alias("print"), _weighted(F.col("words")).alias("shingles")),
         "fingerprints",
     )
-    near = F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS
     shared = _weight(F.array_intersect("shingles", "item_shingles"))
     similarity = shared / (_weight(F.col("shingles")) + _weight(F.col("item_shingles")) - shared)
     return (
-        prints.join(items.select("item_id", "n", "item_print"), "n")
-        .where(near)
+        prints.join(near_prints(prints, items), ["n", "print"])
         .join(items.select("item_id", "item_shingles"), "item_id")
         .withColumn("similarity", similarity)
         .where(F.col("similarity") >= MIN_SIMILARITY)

@@ -151,6 +151,24 @@ def test_leaks_are_found_with_small_edits(spark, odd, empty):
     assert leaks.find_leaks(empty, benchmark).count() == leaks.find_leaks(odd, benchmark.limit(0)).count() == 0
 
 
+def test_blocks_find_every_fingerprint_within_the_radius(spark):
+    random = np.random.default_rng(5)
+    items = [(i, 20 + i % 2, int(x)) for i, x in enumerate(random.integers(-(2**63), 2**63 - 1, 30))]
+    prints = []
+    for i, n, value in items:
+        for flips in range(0, 25):
+            mask = sum(1 << int(b) for b in random.choice(64, flips, replace=False))
+            prints.append((n, int(np.uint64((value % 2**64) ^ mask).astype(np.int64))))
+    apart = lambda a, b: ((a ^ b) % 2**64).bit_count()
+    within = lambda most: {(n, p, i) for n, p in prints for i, m, q in items if n == m and apart(p, q) <= most}
+    found = leaks.near_prints(
+        spark.createDataFrame(prints, "n int, print long"), spark.createDataFrame(items, "item_id long, n int, item_print long")
+    )
+    rows = [tuple(r) for r in found.collect()]
+    assert len(within(leaks.RADIUS)) >= 600 and len(rows) == len(set(rows))
+    assert within(leaks.RADIUS) <= set(rows) <= within(leaks.FARTHEST)
+
+
 def test_every_similar_enough_truncated_passage_is_found(spark):
     def shingles(words):
         return {tuple(words[i : i + 5]): len("".join(words[i : i + 5])) for i in range(len(words) - 4)}
@@ -281,6 +299,22 @@ def test_sentence_pieces_match_the_original_library(spark, odd, empty):
     assert sentence_pieces.encode_documents(empty, model).count() == 0
 
 
+@pytest.mark.parametrize("kind", [sentence_pieces.UNIGRAM, sentence_pieces.BPE])
+def test_models_without_byte_fallback_take_whole_texts(spark, kind):
+    # A tiny model made up for the test; it knows neither tabs nor line breaks.
+    proto = sentence_pieces.sentencepiece_model_pb2.ModelProto()
+    proto.trainer_spec.model_type = kind
+    proto.normalizer_spec.remove_extra_whitespaces = False
+    for rank, piece in enumerate(["<unk>", "<s>", "</s>", "▁t", "ab", "in", *"▁tablinex"]):
+        proto.pieces.add(piece=piece, score=-float(rank), type=1 if rank > 2 else 2 if rank == 0 else 3)
+    texts = ["tab\tx\nline", "tab\n\t\nline", "", "line"]
+    model = proto.SerializeToString()
+    rows = sentence_pieces.encode_documents(table(spark, list(enumerate(texts))), model).collect()
+    original = sentence_pieces.SentencePieceProcessor(model_proto=model)
+    assert [r.token_ids for r in sorted(rows, key=lambda r: r.doc_id)] == original.encode(texts)
+    assert all(r.parity for r in rows)
+
+
 @pytest.mark.parametrize(
     "text, labels",
     [
