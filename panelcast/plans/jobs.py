@@ -613,4 +613,4 @@ def sheet_ingest_stream(spark: SparkSession, folder: str, store: str | None = No
 def period_totals_stream(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     lk = read_lookups(spark, folder)
     store = store or _store(spark, folder, "stream-totals")
-    return ingest.period_totals_stream(spark, ingest.sheet_files(folder), store, lk.aliases, lk.members)
+    return ingest.period_totals_stream(spark, ingest.sheet_files(folder), store, lk.aliases)

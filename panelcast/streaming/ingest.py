@@ -7,17 +7,22 @@ checkpoint replaces its own earlier output instead of adding a second copy: the
 table holds every line exactly once, whatever the file order or batching.
 
 A region's panel rows depend on its first line in the whole sheet (the smallest line
-id) and on all of its years, which may arrive in any file. The panel and the yearly
-totals are therefore derived from the line table, after every batch for the totals
-(``on_batch``) and once at the end for the panel, and stored as complete versions.
+id) and on all of its years, which may arrive in any file. The panel is therefore derived
+from the line table once at the end and stored as a complete version.
+
+The yearly totals need no line table. The stream's state holds the first line of every
+region, so a batch visits only the regions it lists and adds what they change to the
+totals. State is loaded fastest from RocksDB (``spark.sql.streaming.stateStore.providerClass``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from panelcast.operators.clean import classify_entities, first_line_per_region
 from panelcast.operators.reshape import drop_missing_values, unpivot_periods
@@ -38,6 +43,8 @@ STREAM_PANEL_COLUMNS = [
     "yoy_pct_change",
 ]
 
+YEAR_CHANGES = "year int, accidents long, regions long"
+
 
 def sheet_files(folder: str) -> str:
     """Glob of the sheet files of a folder: accident_sheet.parquet and any shards."""
@@ -51,14 +58,12 @@ def panel_from_lines(lines: DataFrame, members: DataFrame) -> DataFrame:
     return period_change(rows).select(*STREAM_PANEL_COLUMNS)
 
 
-def totals_from_panel(panel: DataFrame) -> DataFrame:
-    per_year = panel.groupBy("year").agg(
-        F.sum("accidents").alias("total_accidents"),
-        F.count(F.lit(1)).alias("reporting_regions"),
-    )
-    return per_year.withColumn(
-        "avg_region_accidents", F.col("total_accidents") / F.col("reporting_regions")
-    )
+def sheet_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The lines of the sheet files as a stream."""
+    reader = spark.readStream.schema(SHEET_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
 
 
 def ingest_lines(
@@ -67,7 +72,6 @@ def ingest_lines(
     store: str,
     aliases: DataFrame,
     max_files_per_trigger: int | None = None,
-    on_batch: Callable[[SparkSession, str], None] | None = None,
 ) -> str:
     """Run the stream until every available file is ingested; return the line table path.
 
@@ -75,16 +79,11 @@ def ingest_lines(
     resumes after the last committed batch.
     """
     lines_path = f"{store}/lines"
-    reader = spark.readStream.schema(SHEET_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    stream = reader.parquet(source)
+    stream = sheet_stream(spark, source, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         cleaned = clean_lines(batch, aliases).drop("sl_no", "jurisdiction")
         cleaned.write.mode("overwrite").parquet(f"{lines_path}/batch_id={batch_id}")
-        if on_batch is not None:
-            on_batch(spark, lines_path)
 
     query = (
         stream.writeStream.foreachBatch(write_batch)
@@ -118,23 +117,87 @@ def sheet_ingest_stream(
     return st.read_version(spark, f"{store}/panel", ["panel"])["panel"]
 
 
+def first_line_changes(lines: DataFrame) -> DataFrame:
+    """A stream of changes to the regions' first lines, from a stream of cleaned lines.
+
+    A line that comes before all earlier ones of its region is returned with ``sign`` 1, and
+    the line it replaces with ``sign`` -1. Lines are ordered as in ``first_line_per_region``:
+    by line id, a missing one first, then by their counts. Repeated lines change nothing.
+    """
+    cells = list(DEFAULT_LAYOUT.count_cols)
+    strings = ", ".join(f"{c} string" for c in cells)
+    line_id = F.coalesce(F.col(DEFAULT_LAYOUT.id_col).cast("long"), F.lit(-(2**63)))
+    named = lines.select("region", line_id.alias("line_id"), *cells)
+
+    def leading(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # A region listed over and over sends few lines to the task that holds its state.
+        for frame in frames:
+            least = frame.groupby("region", dropna=False)["line_id"].transform("min")
+            yield frame[frame["line_id"] == least].drop_duplicates()
+
+    def order(line: tuple) -> list[tuple]:
+        return [(False,) if value is None else (True, value) for value in line]
+
+    def changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        before = tuple(state.get) if state.exists else None
+        first = before
+        for frame in frames:
+            for line_id, *texts in frame[["line_id", *cells]].itertuples(index=False, name=None):
+                line = (int(line_id), *[None if pd.isna(t) else t for t in texts])
+                if first is None or order(line) < order(first):
+                    first = line
+        if first != before:
+            state.update(first)
+            rows = [(sign, key[0], *line[1:]) for sign, line in ((-1, before), (1, first)) if line]
+            yield pd.DataFrame(rows, columns=["sign", "region", *cells])
+
+    combined = named.mapInPandas(leading, f"region string, line_id long, {strings}")
+    return combined.groupBy("region").applyInPandasWithState(
+        changes, f"sign int, region string, {strings}", f"line_id long, {strings}", "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def read_totals(spark: SparkSession, store: str) -> DataFrame:
+    """Yearly totals over all batches so far; years without a region are left out."""
+    path = f"{store}/year-changes"
+    if st.path_exists(spark, path):
+        changes = spark.read.schema(YEAR_CHANGES).parquet(path)
+    else:
+        changes = spark.createDataFrame([], YEAR_CHANGES)
+    totals = changes.groupBy("year").agg(
+        F.sum("accidents").alias("total_accidents"), F.sum("regions").alias("reporting_regions")
+    )
+    mean = F.col("total_accidents") / F.col("reporting_regions")
+    return totals.where("reporting_regions > 0").withColumn("avg_region_accidents", mean)
+
+
 def period_totals_stream(
     spark: SparkSession,
     source: str,
     store: str,
     aliases: DataFrame,
-    members: DataFrame,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the sheet files, refreshing the stored yearly totals after every batch."""
-
-    def refresh(s: SparkSession, lines_path: str) -> None:
-        totals = totals_from_panel(panel_from_lines(s.read.parquet(lines_path), members))
-        st.write_version(s, f"{store}/totals", {"totals": totals})
-
-    lines_path = ingest_lines(spark, source, store, aliases, max_files_per_trigger, on_batch=refresh)
-    stored = st.read_version(spark, f"{store}/totals", ["totals"])
-    if stored is None:
-        refresh(spark, lines_path)
-        stored = st.read_version(spark, f"{store}/totals", ["totals"])
-    return stored["totals"].select("year", "total_accidents", "reporting_regions", "avg_region_accidents")
+    """Stream the sheet files and return the yearly totals over all files so far.
+
+    Each batch stores only its differences, one row per year, in a folder of its own. A
+    batch repeated after a restart finds the same state and replaces its differences.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = drop_missing_values(unpivot_periods(batch, DEFAULT_LAYOUT, keep=("region", "sign")))
+        per_year = counts.groupBy("year").agg(
+            F.sum(F.col("sign") * F.col("accidents")).alias("accidents"), F.sum("sign").alias("regions")
+        )
+        per_year.coalesce(1).write.mode("overwrite").parquet(f"{store}/year-changes/batch_id={batch_id}")
+
+    lines = clean_lines(sheet_stream(spark, source, max_files_per_trigger), aliases)
+    query = (
+        first_line_changes(lines)
+        .writeStream.foreachBatch(write_batch)
+        .option("checkpointLocation", f"{store}/_totals_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return read_totals(spark, store)

@@ -2,10 +2,11 @@
 
 import os
 
+from helpers import lookups, sheet_rows
 from pyspark.sql import functions as F
 
 from panelcast.plans.prepare import build_panel
-from panelcast.sources.tables import read_lookups, read_sheet
+from panelcast.sources.tables import SHEET_SCHEMA, read_lookups, read_sheet
 from panelcast.streaming import ingest
 
 COLS = ingest.STREAM_PANEL_COLUMNS
@@ -47,8 +48,37 @@ def test_totals_stream(spark, small_dir, tmp_path):
     totals = build_panel(sheet, lk.aliases, lk.members).totals
     expected = sorted((r["year"], r["total_accidents"], r["reporting_regions"]) for r in totals.collect())
     got = ingest.period_totals_stream(
-        spark, ingest.sheet_files(small_dir), str(tmp_path / "store"), lk.aliases, lk.members
+        spark, ingest.sheet_files(small_dir), str(tmp_path / "store"), lk.aliases
     ).collect()
     assert sorted((r["year"], r["total_accidents"], r["reporting_regions"]) for r in got) == expected
     for r in got:
         assert abs(r["avg_region_accidents"] - r["total_accidents"] / r["reporting_regions"]) < 1e-9
+
+
+def test_totals_change_by_the_difference_of_each_file(spark, tmp_path):
+    """Files of made-up lines: an earlier line replaces a later one, repeats add nothing."""
+    source, store = tmp_path / "incoming", str(tmp_path / "store")
+    aliases, _ = lookups(spark)
+
+    def arrive(name, lines):
+        rows = [(line_id, *row[1:]) for (line_id, *_), row in zip(lines, sheet_rows([line[1:] for line in lines]))]
+        spark.createDataFrame(rows, SHEET_SCHEMA).coalesce(1).write.parquet(str(source / name))
+        os.rename(next((source / name).glob("*.parquet")), source / f"accident_sheet-{name}.parquet")
+        found = ingest.period_totals_stream(spark, str(source / "accident_sheet*.parquet"), store, aliases)
+        return {r["year"]: (r["total_accidents"], r["reporting_regions"]) for r in found.collect()}
+
+    def stored():
+        return [spark.read.parquet(str(p)).count() for p in sorted((tmp_path / "store" / "year-changes").glob("batch_id=*"))]
+
+    first = [(5, "Northland", ["1,000", "10"]), (6, "Southland", ["200", None]), (9, "Northland", ["7", "7"])]
+    assert arrive("a", first) == {2019: (1200, 2), 2020: (10, 1)}
+    assert arrive("b", first) == {2019: (1200, 2), 2020: (10, 1)}
+    # Line 2 is now Northland's first; it has no count for 2020, which so loses its only region.
+    assert arrive("c", [(2, "Northland", ["30", None, "4"])]) == {2019: (230, 2), 2021: (4, 1)}
+    assert stored() == [2, 0, 3]
+    # The same state and files again: without its last commit, the query repeats the last batch.
+    commits = tmp_path / "store" / "_totals_checkpoint" / "commits"
+    for name in ("2", ".2.crc"):
+        (commits / name).unlink(missing_ok=True)
+    found = ingest.period_totals_stream(spark, str(source / "accident_sheet*.parquet"), store, aliases)
+    assert {r["year"]: r["total_accidents"] for r in found.collect()} == {2019: 230, 2021: 4}
