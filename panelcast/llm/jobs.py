@@ -5,6 +5,7 @@ Tokenizer files are read from the folder that the environment variable TOKENIZER
 
 from __future__ import annotations
 
+import hashlib
 import os
 from pathlib import Path
 
@@ -28,6 +29,7 @@ from panelcast.llm import (
 )
 from panelcast.llm.encoding import worker_encoder
 from panelcast.llm.storage import stored
+from panelcast.sources.store import default_store
 
 #: Token that ends each document in packed files.
 END_ID = 2
@@ -66,10 +68,15 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_copies.link_near_copies(_table(spark, folder, "documents"), shingle=4, percent=85)
 
 
-def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Puts all documents into shards of near-equal size through virtual slots."""
+def balanced_shards(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Puts all documents into shards of near-equal size through virtual slots.
+
+    The slot map is kept in ``store``, by default one for each folder, so that a later run
+    moves only what balancing needs.
+    """
+    store = store or default_store(spark, f"slot-map-{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:12]}")
     records = virtual_slots.document_records(_table(spark, folder, "documents"))
-    slot_map = stored(virtual_slots.next_map(virtual_slots.slot_sizes(records), SHARDS), "slot-map")
+    slot_map = virtual_slots.edit_stored_map(virtual_slots.slot_sizes(records), SHARDS, store)
     return virtual_slots.place(records, slot_map).select(
         "doc_id",
         "size",

@@ -13,13 +13,15 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.sources.store import read_version, write_version
+
 #: Number of virtual slots. It never changes, so the map stays small whatever the data.
 SLOTS = 8192
 
 
-def slot_of(key: str = "doc_id") -> Column:
-    """The virtual slot of a key; null keys share one slot."""
-    return F.pmod(F.xxhash64(key), F.lit(SLOTS)).cast("int")
+def slot_of(key: str, content: Column) -> Column:
+    """The virtual slot of a key; records without one are spread by their content."""
+    return F.pmod(F.xxhash64(key, F.when(F.col(key).isNull(), content)), F.lit(SLOTS)).cast("int")
 
 
 def slot_sizes(records: DataFrame) -> DataFrame:
@@ -82,6 +84,18 @@ def next_map(sizes: DataFrame, shards: int, current: DataFrame | None = None) ->
     )
 
 
+def edit_stored_map(sizes: DataFrame, shards: int, store: str) -> DataFrame:
+    """Edits the newest slot map in the folder ``store`` and returns the version it adds.
+
+    The first run makes version 1. Earlier versions stay, and a run that is stopped midway
+    leaves the newest complete one in place.
+    """
+    found = read_version(sizes.sparkSession, store, ["slot_map"])
+    edited = next_map(sizes, shards, found["slot_map"] if found else None)
+    folder = write_version(sizes.sparkSession, store, {"slot_map": edited})
+    return sizes.sparkSession.read.schema(edited.schema).parquet(f"{store}/{folder}/slot_map")
+
+
 def place(records: DataFrame, slot_map: DataFrame) -> DataFrame:
     """``records`` with ``shard`` and the gapless ``position`` of each row in its shard.
 
@@ -112,9 +126,10 @@ def document_records(docs: DataFrame) -> DataFrame:
     checksum of an empty one.
     """
     text = F.coalesce("text", F.lit(""))
+    crc32 = F.crc32(text.cast("binary"))
     return docs.select(
         "doc_id",
         (F.octet_length(text) + 8).cast("long").alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
-        slot_of().alias("virtual_slot"),
+        crc32.alias("text_crc32"),
+        slot_of("doc_id", crc32).alias("virtual_slot"),
     )

@@ -350,3 +350,24 @@ def test_toxicity_on_held_out_texts(spark, odd, empty):
     assert np.mean([(s >= 0.5) == (i % 4 == 0) for i, s in scores.items()]) > 0.95
     assert all(0 <= r.toxicity <= 1 for r in toxicity.score(odd, weights).collect())
     assert not toxicity.train(empty, labels).any()
+
+
+def test_later_runs_edit_the_stored_slot_map(spark, tmp_path):
+    docs = spark.range(3000).selectExpr("id as doc_id", "repeat('x', cast(id % 50 as int)) as text")
+    sizes = virtual_slots.slot_sizes(virtual_slots.document_records(docs))
+    read = lambda shards: virtual_slots.edit_stored_map(sizes, shards, str(tmp_path / "map")).collect()
+    first, again, grown = read(5), read(5), read(6)
+    assert [{r.version for r in rows} for rows in (first, again, grown)] == [{1}, {2}, {3}]
+    shards = [{r.virtual_slot: r.shard for r in rows} for rows in (first, again, grown)]
+    assert shards[0] == shards[1] and len(shards[2]) == virtual_slots.SLOTS
+    # A sixth of the bytes fills the new shard; hardly anything else changes place.
+    weight = {r.virtual_slot: r.bytes for r in sizes.collect()}
+    moved = sum(size for slot, size in weight.items() if shards[2][slot] != shards[0][slot])
+    load = [sum(size for slot, size in weight.items() if shards[2][slot] == shard) for shard in range(6)]
+    assert max(load) - min(load) <= max(weight.values()) and moved < 1.1 * sum(load) / 6
+
+
+def test_records_without_an_id_are_spread_over_slots(spark):
+    docs = spark.range(400).selectExpr("cast(null as long) as doc_id", "concat('text ', id) as text")
+    records = virtual_slots.document_records(docs)
+    assert records.select("virtual_slot").distinct().count() > 350
