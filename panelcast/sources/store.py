@@ -39,19 +39,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def folder_bytes(spark: SparkSession, path: str) -> int:
-    """Total size in bytes of the files below ``path``."""
-    fs, p = _fs(spark, path)
-    return int(fs.getContentSummary(p).getLength())
-
-
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process wrote earlier in the same run (never caller paths)."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when a table folder exists and its writer committed (``_SUCCESS``)."""
     return path_exists(spark, f"{path}/_SUCCESS")
