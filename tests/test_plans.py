@@ -46,3 +46,9 @@ def test_sheet_scan_prunes_and_pushes(spark, small_dir):
     assert "PushedFilters: [IsNotNull(region_name)]" in text
     schemas = re.findall(r"ReadSchema: struct<row_id[^>]*>", text)
     assert schemas and all("jurisdiction" not in s and "sl_no" not in s for s in schemas)
+
+
+@pytest.mark.parametrize("name", ["top_by_volume", "make_features"])
+def test_reports_read_rows_that_are_cleaned_once(spark, small_dir, name):
+    text = _plan(getattr(jobs, name)(spark, small_dir))
+    assert "panel-rows" in text and "accident_sheet" not in text
