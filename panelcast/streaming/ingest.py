@@ -10,19 +10,14 @@ A region's panel rows depend on its first line in the whole sheet (the smallest
 id) and on all of its years, which may arrive in any file. The panel is therefore derived
 from the line table once at the end and stored as a complete version.
 
-The yearly totals need no line table. The stream's state holds the first line of every
-region, so a batch visits only the regions it lists and adds what they change to the
-totals. State is loaded fastest from RocksDB (``spark.sql.streaming.stateStore.providerClass``).
+The yearly totals need no line table. A table of first lines grows by those that each batch
+changes, and a batch adds to the totals what its regions change.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from panelcast.operators.clean import classify_entities, first_line_per_region
 from panelcast.operators.reshape import drop_missing_values, unpivot_periods
@@ -43,6 +38,7 @@ STREAM_PANEL_COLUMNS = [
     "yoy_pct_change",
 ]
 
+FIRST_LINES = ", ".join(["region string", f"{DEFAULT_LAYOUT.id_col} long", *[f"{c} string" for c in DEFAULT_LAYOUT.count_cols]])
 YEAR_CHANGES = "year int, accidents long, regions long"
 
 
@@ -117,44 +113,18 @@ def sheet_ingest_stream(
     return st.read_version(spark, f"{store}/panel", ["panel"])["panel"]
 
 
-def first_line_changes(lines: DataFrame) -> DataFrame:
-    """A stream of changes to the regions' first lines, from a stream of cleaned lines.
+def first_line_changes(lines: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The regions whose first line changes when cleaned ``lines`` arrive.
 
-    A line that comes before all earlier ones of its region is returned with ``sign`` 1, and
-    the line it replaces with ``sign`` -1. Lines are ordered as in ``first_line_per_region``:
-    by line id, a missing one first, then by their counts. Repeated lines change nothing.
+    ``earlier`` has the changes of all batches before. A region's new line comes with the one
+    it replaces (``before``, null for a new region). Lines are ordered as in
+    ``first_line_per_region``, so repeated lines change nothing.
     """
-    cells = list(DEFAULT_LAYOUT.count_cols)
-    strings = ", ".join(f"{c} string" for c in cells)
-    line_id = F.coalesce(F.col(DEFAULT_LAYOUT.id_col).cast("long"), F.lit(-(2**63)))
-    named = lines.select("region", line_id.alias("line_id"), *cells)
-
-    def leading(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # A region listed over and over sends few lines to the task that holds its state.
-        for frame in frames:
-            least = frame.groupby("region", dropna=False)["line_id"].transform("min")
-            yield frame[frame["line_id"] == least].drop_duplicates()
-
-    def order(line: tuple) -> list[tuple]:
-        return [(False,) if value is None else (True, value) for value in line]
-
-    def changes(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        before = tuple(state.get) if state.exists else None
-        first = before
-        for frame in frames:
-            for line_id, *texts in frame[["line_id", *cells]].itertuples(index=False, name=None):
-                line = (int(line_id), *[None if pd.isna(t) else t for t in texts])
-                if first is None or order(line) < order(first):
-                    first = line
-        if first != before:
-            state.update(first)
-            rows = [(sign, key[0], *line[1:]) for sign, line in ((-1, before), (1, first)) if line]
-            yield pd.DataFrame(rows, columns=["sign", "region", *cells])
-
-    combined = named.mapInPandas(leading, f"region string, line_id long, {strings}")
-    return combined.groupBy("region").applyInPandasWithState(
-        changes, f"sign int, region string, {strings}", f"line_id long, {strings}", "append", GroupStateTimeout.NoTimeout
-    )
+    cells = [DEFAULT_LAYOUT.id_col, *DEFAULT_LAYOUT.count_cols]
+    first, known = (first_line_per_region(df.select("region", *cells)) for df in (lines, earlier))
+    known = known.select("region", F.struct(*cells).alias("before"))
+    is_first = F.col("before").isNull() | (F.struct(*cells) < F.col("before"))
+    return first.join(known, "region", "left").where(is_first)
 
 
 def read_totals(spark: SparkSession, store: str) -> DataFrame:
@@ -181,19 +151,32 @@ def period_totals_stream(
     """Stream the sheet files and return the yearly totals over all files so far.
 
     Each batch stores only its differences, one row per year, in a folder of its own. A
-    batch repeated after a restart finds the same state and replaces its differences.
+    batch repeated after a restart reads the same earlier batches and replaces its differences.
     """
 
+    path = f"{store}/first-lines"
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        counts = drop_missing_values(unpivot_periods(batch, DEFAULT_LAYOUT, keep=("region", "sign")))
+        session = batch.sparkSession
+        if batch_id == 0:
+            earlier = session.createDataFrame([], FIRST_LINES)
+        elif st.path_exists(session, path):
+            earlier = session.read.schema(f"{FIRST_LINES}, batch_id long").parquet(path).where(F.col("batch_id") < batch_id)
+        else:
+            raise ValueError(f"{store} has no first lines of earlier files; start with a new store")
+        own = f"{path}/batch_id={batch_id}"
+        first_line_changes(clean_lines(batch, aliases), earlier).write.mode("overwrite").parquet(own)
+        changed, cells = session.read.parquet(own), DEFAULT_LAYOUT.count_cols
+        replaced = changed.where("before is not null").select(F.lit(-1).alias("sign"), *[f"before.{c}" for c in cells])
+        lines = changed.select(F.lit(1).alias("sign"), *cells).unionByName(replaced)
+        counts = drop_missing_values(unpivot_periods(lines, DEFAULT_LAYOUT, keep=("sign",)))
         per_year = counts.groupBy("year").agg(
             F.sum(F.col("sign") * F.col("accidents")).alias("accidents"), F.sum("sign").alias("regions")
         )
         per_year.coalesce(1).write.mode("overwrite").parquet(f"{store}/year-changes/batch_id={batch_id}")
 
-    lines = clean_lines(sheet_stream(spark, source, max_files_per_trigger), aliases)
     query = (
-        first_line_changes(lines)
+        sheet_stream(spark, source, max_files_per_trigger)
         .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", f"{store}/_totals_checkpoint")
         .trigger(availableNow=True)

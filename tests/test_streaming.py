@@ -82,3 +82,17 @@ def test_totals_change_by_the_difference_of_each_file(spark, tmp_path):
         (commits / name).unlink(missing_ok=True)
     found = ingest.period_totals_stream(spark, str(source / "accident_sheet*.parquet"), store, aliases)
     assert {r["year"]: r["total_accidents"] for r in found.collect()} == {2019: 230, 2021: 4}
+
+
+def test_each_file_stores_only_the_first_lines_it_changes(spark, tmp_path):
+    """Made-up lines: Southland's earlier line arrives second and replaces the stored one."""
+    aliases, _ = lookups(spark)
+    source, store = str(tmp_path / "accident_sheet*.parquet"), str(tmp_path / "store")
+    found = []
+    rows = spark.createDataFrame(sheet_rows([("Southland", ["5"]), ("Northland", ["1"]), ("Southland", ["70"])]), SHEET_SCHEMA)
+    for name, kept in (("a", "row_id > 1"), ("b", "row_id < 3")):
+        rows.where(kept).write.parquet(str(tmp_path / f"accident_sheet-{name}.parquet"))
+        found.append(ingest.period_totals_stream(spark, source, store, aliases).first()["total_accidents"])
+    assert found == [71, 6]
+    stored = spark.read.parquet(f"{store}/first-lines").select("batch_id", "region", "row_id", "before.row_id").collect()
+    assert sorted(map(tuple, stored)) == [(0, "Northland", 2, None), (0, "Southland", 3, None), (1, "Southland", 1, 3)]
