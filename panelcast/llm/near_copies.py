@@ -1,9 +1,10 @@
 """Near copies by an exact Jaccard join of word-shingle sets, through prefix trees.
 
-Most documents have no near copy, and it shows cheaply: too many of their shingles occur
-nowhere else. Each document dropped for that leaves fewer places where the others' shingles
-occur, so those that remain are counted again until hardly any go. Their sets follow one global order, rarest shingle first. Read from
-that end, two sets that are similar enough share a shingle among their first few, so only
+Most documents have no near copy, and it shows cheaply: their sets are cut into parts by
+hash, and sets that are similar enough differ in few shingles, so some parts are equal. Other
+documents may share many common shingles, but hardly ever a whole part. Among those that
+remain, documents go if too many of their shingles occur nowhere else; they are counted again
+until hardly any go. Their sets follow one global order, rarest shingle first. Read from that end, two sets that are similar enough share a shingle among their first few, so only
 documents that meet there can be linked. Such documents are put in prefix trees read from
 the frequent end, where near copies run along the same branches: a branch's overlap with a
 document is counted once for all sets below it, and branches that can no longer reach the
@@ -12,6 +13,7 @@ asked similarity are left out.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,11 +24,11 @@ from xxhash import xxh3_64_intdigest
 
 from panelcast.llm.components import components
 from panelcast.llm.storage import stored
-from panelcast.llm.words import shingle_hashes, word_hashes
+from panelcast.llm.words import mixed, shingle_hashes, word_hashes
 
-#: Share of all shingles, by hash, that are counted to find documents without partners.
-#: It decides how many go on to the join, not which links are found.
-COUNTED = 0.3
+#: Parts of a set for each shingle in which a similar set may differ. Over 1, so that some
+#: parts are equal; more parts tell sets apart better and take more room.
+PARTS = 1.14
 #: Another count pays as long as the last one left at most this share of the sets.
 SHRINKING = 0.9
 #: About as many sets of one group make a block; a task compares two blocks.
@@ -42,6 +44,35 @@ def _set_id(tokens: np.ndarray) -> int:
     return xxh3_64_intdigest(tokens.tobytes()) - (1 << 63)
 
 
+def _cuts(size: int, percent: int) -> int:
+    """How often a set of ``size`` shingles is halved to get its parts."""
+    return max(0, math.ceil(math.log2(max(1.0, PARTS * (size * (100 - percent) // percent)))))
+
+
+def part_hashes(tokens: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Hashes of a set's parts, and how many of them a similar set may lack.
+
+    ``tokens`` ascend. Two sets of a and b >= a shingles that reach ``percent`` differ in at
+    most ``a * (100 - percent) / percent``, and each difference changes one part. The parts
+    are ranges of hashes, twice as many when sets get twice as large. A set whose larger
+    partners are cut more finely is cut in their way too.
+    """
+    size = len(tokens)
+    if size == 0:
+        return tokens, 0
+    differing = size * (100 - percent) // percent
+    place = tokens.view(np.uint64) ^ np.uint64(1 << 63)
+    spread = mixed(place)
+    found = []
+    for cuts in range(_cuts(size, percent), _cuts(size * 100 // percent, percent) + 1):
+        part = (place >> np.uint64(1)) >> np.uint64(63 - cuts)
+        starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+        found.append(mixed(np.add.reduceat(spread, starts) + np.uint64(cuts)))
+    equal = min(len(x) for x in found) - differing
+    parts = np.concatenate(found)
+    return parts.view(np.int64), len(parts) - max(0, equal)
+
+
 class Tree:
     """Sets of one component in a prefix tree with shared runs of shingles.
 
@@ -137,25 +168,26 @@ def link_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Da
     allowed = lambda n: n - F.ceil(n * percent / 100)  # shingles a partner may lack
 
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        limit = int(COUNTED * 2**64) - 2**63
         for batch in batches:
             found = [shingle_set(text, shingle) for text in batch["text"]]
+            parts = [part_hashes(x, percent) for x in found]
             yield batch[["known", "doc_id"]].assign(
                 n_shingles=[len(x) for x in found],
                 set_id=[_set_id(x) for x in found],
-                counted=[x[: np.searchsorted(x, limit)] for x in found],
+                parts=[x for x, _ in parts],
+                may_lack=[n for _, n in parts],
             )
 
     plain = docs.select(
         F.col("doc_id").isNotNull().alias("known"), F.coalesce("doc_id", F.lit(0)).cast("long").alias("doc_id"), "text"
     )
-    columns = "known boolean, doc_id long, n_shingles long, set_id long, counted array<long>"
+    columns = "known boolean, doc_id long, n_shingles long, set_id long, parts array<long>, may_lack long"
     sets = stored(plain.mapInPandas(described, columns), "shingle-sets")
     usable = sets.where("known and n_shingles > 0")
     # Equal sets are one node from here on; its text is read again from its smallest id.
-    nodes = usable.groupBy("set_id").agg(F.min("doc_id").alias("least_id"), F.min("n_shingles").alias("n"))
-    alone = _alone(usable.select("set_id", F.explode("counted").alias("token")))
-    partnered = nodes.join(alone, "set_id", "left").where(F.coalesce("n_own", F.lit(0)) <= allowed(F.col("n")))
+    nodes = usable.groupBy("set_id").agg(F.min("doc_id").alias("least_id"), F.min("may_lack").alias("may_lack"))
+    alone = _alone(usable.select("set_id", F.explode("parts").alias("token")))
+    partnered = nodes.join(alone, "set_id", "left").where(F.coalesce("n_own", F.lit(0)) <= F.col("may_lack"))
     candidates = stored(partnered.select("set_id", "least_id"), "candidates")
 
     ordered = _rarest_first(_partnered(_candidate_sets(plain, candidates, shingle), allowed))

@@ -21,6 +21,7 @@ from panelcast.llm import (
     licenses,
     near_copies,
     sentence_pieces,
+    storage,
     token_blocks,
     toxicity,
     virtual_slots,
@@ -83,6 +84,22 @@ def test_near_copies_match_brute_force(spark, monkeypatch):
     assert found == brute_groups(texts, 5, 80)
 
 
+def test_shared_passages_alone_make_no_candidates(spark, monkeypatch):
+    """Every passage occurs in two texts, so no shingle tells that the texts have no near copy."""
+    kept = {}
+
+    def counted(df, purpose):
+        kept[purpose] = storage.stored(df, purpose)
+        return kept[purpose]
+
+    monkeypatch.setattr(near_copies, "stored", counted)
+    texts = [(i, prose(i, 200) + " " + prose((i + 1) % 20, 200)) for i in range(20)]
+    texts += [(50, near_copy(texts[3][1], 4, 1))]
+    groups = near_copies.link_near_copies(table(spark, texts), shingle=4, percent=85)
+    assert {r.doc_id: r.component_id for r in groups.collect()} == {**{i: i for i in range(20)}, 50: 3}
+    assert {r.least_id for r in kept["candidates"].collect()} == {3, 50}
+
+
 def test_near_copies_of_odd_rows(odd, empty):
     rows = near_copies.link_near_copies(odd).collect()
     assert sorted((r.doc_id, r.component_id) for r in rows if r.doc_id) == [(i, i) for i in (1, 2, 3, 4, 5, 5, 7)]
