@@ -3,6 +3,7 @@
 import pytest
 
 from panelcast.models.features import make_features, point_in_time_features, time_split
+from panelcast.operators import series
 
 # Invented panel rows, made up for the test: a gap, a zero and a single-year region.
 ROWS = [
@@ -77,3 +78,12 @@ def test_time_split_fails_on_empty_side(spark):
     feats = make_features(spark.createDataFrame(ROWS, SCHEMA))
     with pytest.raises(EmptySplitError):
         time_split(feats, 2019)
+
+
+def test_moving_means_leave_out_missing_values(spark):
+    rows = spark.createDataFrame([("a", y, v) for y, v in enumerate([None, 4, None, 7, 9])], "region string, year int, accidents long")
+    found = series.rolling_mean(rows).orderBy("year").collect()
+    assert [r.rolling_2yr_avg for r in found] == [None, 4.0, 4.0, 7.0, 8.0]
+    assert [r.rolling_3yr_avg for r in found] == [None, 4.0, 4.0, 5.5, 8.0]
+    found = rows.withColumn("mean", series.mean_of_rows("accidents", series.region_window(), range(1, 3)))
+    assert [r["mean"] for r in found.orderBy("year").collect()] == [None, None, 4.0, 4.0, 7.0]
