@@ -12,8 +12,8 @@ from tokenizers import Tokenizer
 #: Pieces kept between batches; beyond it the cache starts anew, which changes no result.
 CACHED_PIECES = 1_000_000
 LETTER_END = re.compile(rb"(?<=[a-z])(?=[.,])")
-#: Pieces handed to the tokenizer at once.
-BATCH = 50_000
+#: Pieces handed to the tokenizer at once; its answers take far more room than their ids.
+BATCH = 10_000
 
 
 class PieceEncoder:

@@ -31,6 +31,8 @@ from panelcast.llm.words import mixed, shingle_hashes, word_hashes
 PARTS = 1.14
 #: Another count pays as long as the last one left at most this share of the sets.
 SHRINKING = 0.9
+#: Texts whose sets a task holds at once.
+ROWS = 500
 #: About as many sets of one group make a block; a task compares two blocks.
 BLOCK = 3000
 
@@ -73,6 +75,13 @@ def part_hashes(tokens: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
     return parts.view(np.int64), len(parts) - max(0, equal)
 
 
+def in_parts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The rows of ``batches`` in frames of at most ``ROWS``; sets take more room than their texts."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS):
+            yield batch.iloc[start : start + ROWS]
+
+
 class Tree:
     """Sets of one component in a prefix tree with shared runs of shingles.
 
@@ -168,7 +177,7 @@ def link_near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Da
     allowed = lambda n: n - F.ceil(n * percent / 100)  # shingles a partner may lack
 
     def described(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             found = [shingle_set(text, shingle) for text in batch["text"]]
             parts = [part_hashes(x, percent) for x in found]
             yield batch[["known", "doc_id"]].assign(
@@ -219,7 +228,7 @@ def _candidate_sets(docs: DataFrame, candidates: DataFrame, shingle: int) -> Dat
     """The candidates' whole sets as ``set_id, tokens``, read again from their smallest ids."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in in_parts(batches):
             found = [shingle_set(text, shingle) for text in batch["text"]]
             yield pd.DataFrame({"set_id": [_set_id(x) for x in found], "tokens": found})
 

@@ -10,6 +10,7 @@ import zlib
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 
 import corpus_pipeline
@@ -84,6 +85,13 @@ def test_near_copies_match_brute_force(spark, monkeypatch):
     assert found == brute_groups(texts, 5, 80)
 
 
+def test_sets_are_made_for_few_texts_at_once():
+    rows = pd.DataFrame({"text": [f"text {i}" for i in range(2 * near_copies.ROWS + 1)]})
+    parts = list(near_copies.in_parts(iter([rows, rows[:0], rows[:3]])))
+    assert [len(x) for x in parts] == [near_copies.ROWS, near_copies.ROWS, 1, 3]
+    assert pd.concat(parts[:3]).equals(rows)
+
+
 def test_shared_passages_alone_make_no_candidates(spark, monkeypatch):
     """Every passage occurs in two texts, so no shingle tells that the texts have no near copy."""
     kept = {}
