@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Callable, Sequence
 from functools import lru_cache
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 #: Pieces kept between batches; beyond it the cache starts anew, which changes no result.
 CACHED_PIECES = 1_000_000
-LETTER_END = re.compile(rb"(?<=[a-z])(?=[.,])")
+#: Letters, then signs. Neither changes before it reaches the model, and each run is whole.
+PLAIN = re.compile("([a-zß-öø-ÿ]*)([!-&(-/:-@[-`{-~]*)")
+BYTE_LEVEL = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
 #: Pieces handed to the tokenizer at once; its answers take far more room than their ids.
 BATCH = 10_000
 
@@ -50,16 +53,52 @@ class PieceEncoder:
 def word_pieces(text: str) -> list[bytes]:
     """Cuts a text for tokenizers that ignore case and drop white space.
 
-    Such a tokenizer splits at white space, and between a letter and a full stop or comma,
-    before it looks for tokens. Texts with the bracket of special tokens keep their case.
+    Such a tokenizer splits at white space before it looks for tokens. Texts with the
+    bracket of special tokens keep their case.
     """
     raw = text.encode("utf-8", "replace")
     if b"<|" not in raw:
         raw = raw.lower()
-    return LETTER_END.sub(b" ", raw).split()
+    return raw.split()
+
+
+class WordEncoder(dict):
+    """Encodes texts word by word; maps each word met so far to its ids.
+
+    For byte-level tokenizers that fit ``word_pieces`` and part letters from signs. A word
+    of lower-case letters, with signs behind them or not, goes straight to the tokenizer's
+    model: the steps before it cost several times as much and would only part the two.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+        self.model = tokenizer.model
+
+    def __missing__(self, word: bytes) -> bytes:
+        bare = word.rstrip(b".,")
+        if len(bare) < len(word) and bare[-1:].isalpha():  # not kept, so a word takes one place
+            return self[bare] + self[word[len(bare) :]]
+        text = word.decode("utf-8", "replace")
+        plain = PLAIN.fullmatch(text)
+        if plain:
+            letters, signs = plain.groups()
+            if not letters.isascii():
+                letters = BYTE_LEVEL.pre_tokenize_str(letters)[0][0]
+            ids = [token.id for part in (letters, signs) if part for token in self.model.tokenize(part)]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        self[word] = found = array("I", ids).tobytes()
+        return found
+
+    def __call__(self, texts: Sequence[str | None]) -> list[np.ndarray]:
+        """The ids of each text as an array of 32-bit integers; a missing text has none."""
+        if len(self) > CACHED_PIECES:
+            self.clear()
+        return [np.frombuffer(b"".join(map(self.__getitem__, word_pieces(text or ""))), dtype="<u4") for text in texts]
 
 
 @lru_cache(maxsize=1)
-def worker_encoder(tokenizer: str) -> PieceEncoder:
+def worker_encoder(tokenizer: str) -> WordEncoder:
     """One word encoder per Python worker, so its tasks share the cache of encoded words."""
-    return PieceEncoder(Tokenizer.from_str(tokenizer), word_pieces)
+    return WordEncoder(Tokenizer.from_str(tokenizer))

@@ -396,3 +396,19 @@ def test_records_without_an_id_are_spread_over_slots(spark):
     docs = spark.range(400).selectExpr("cast(null as long) as doc_id", "concat('text ', id) as text")
     records = virtual_slots.document_records(docs)
     assert records.select("virtual_slot").distinct().count() > 350
+
+
+def test_words_sent_straight_to_the_model_get_the_tokenizers_ids():
+    from tokenizers import Tokenizer
+
+    from panelcast.llm.encoding import WordEncoder
+    from panelcast.llm.jobs import tokenizer_file
+
+    tokenizer = Tokenizer.from_file(str(tokenizer_file("word_bpe_49k.json")))
+    words = "plain Words, naïve straße. é., it's. a.b 3.5. x&&& (y) ... <|endoftext|>. ǅ é. word gap œuf, ½ 'tis --"
+    encode = WordEncoder(tokenizer)
+    texts = [words, words.replace(" <|endoftext|>.", ""), "", None]
+    expected = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids in encode(texts)] == expected
+    encode.tokenizer = None  # plain words don't need the steps before the model
+    assert encode(["unseen wörter, withoutsteps."])[0].tolist() == tokenizer.encode("unseen wörter, withoutsteps.").ids
