@@ -5,7 +5,7 @@ window can express it. The job keeps one row per region holding its recent value
 a short array, runs one predictor pass per step over all regions at once (no shuffle
 after the seed), collects the step results in an array column, and explodes it once
 at the end. The number of passes is the number of forecast years, whatever the number
-of regions; the per-region state is checkpointed after every step.
+of regions.
 """
 
 from __future__ import annotations
@@ -75,7 +75,10 @@ def forecast_seed(
 
 
 class StepPredictor(Protocol):
-    """Adds a ``prediction`` column to a frame of step inputs (see ``step_inputs``)."""
+    """Adds a ``prediction`` column to a frame of step inputs (see ``step_inputs``).
+
+    Predictors that only compute columns from columns say so by a true ``row_wise``.
+    """
 
     def predict(self, inputs: DataFrame) -> DataFrame: ...
 
@@ -87,6 +90,7 @@ class FixedLinearPredictor:
     w_prev: float = 0.5
     w_m2: float = 0.25
     w_m3: float = 0.25
+    row_wise = True
 
     def predict(self, inputs: DataFrame) -> DataFrame:
         p = (
@@ -105,10 +109,9 @@ def _last_values(arr: Column, k: int) -> Column:
 
 
 def _mean_last(arr: Column, k: int) -> Column:
-    n = F.least(F.size(arr), F.lit(k))
-    tail = _last_values(arr, k)
-    total = F.aggregate(tail, F.lit(0.0), lambda acc, x: acc + x.cast("double"))
-    return total / n
+    size = F.size(arr)
+    found = [F.when(size >= i, F.get(arr, size - i).cast("double")).otherwise(0.0) for i in range(k, 0, -1)]
+    return sum(found, F.lit(0.0)) / F.least(size, F.lit(k))
 
 
 def step_inputs(state: DataFrame, first_year: int) -> DataFrame:
@@ -199,9 +202,13 @@ def recursive_forecast(
         )
         # Each step's inputs are built from the previous step's outputs several times
         # over; without a cut the optimizer would inline them into expressions that
-        # grow exponentially with the step count. The state is one row per region and
-        # is checkpointed to the shared checkpoint folder.
-        state = cut_lineage(state)
+        # grow exponentially with the step count. Unpacking an array of one row fixes its
+        # values, so all steps run in one pass; other predictors may read the state
+        # several times, so it is checkpointed for them.
+        if getattr(predictor, "row_wise", False):
+            state = state.select(F.inline(F.array(F.struct(*state.columns))))
+        else:
+            state = cut_lineage(state)
     rows = state.select(
         "region", "last_year", "risk_category", "risk_score", F.inline("_out")
     )

@@ -86,3 +86,14 @@ def test_recursion_matches_python(spark):
 def test_compare_rejects_more_than_six():
     with pytest.raises(ValueError):
         fc.check_compare_selection(list("abcdefg"))
+
+
+def test_predictors_of_columns_run_all_steps_in_one_pass(spark, monkeypatch):
+    monkeypatch.setattr(fc, "cut_lineage", None)  # a stored step would fail
+    rows = [("A", "State", "Low", 10.0, 100.0, 2023, 40, [10, 20, 40], 0.0), ("B", "State", "Low", 10.0, 7.0, 2023, 7, [7], 0.0)]
+    names = "region string, region_type string, risk_category string, risk_score double, history_mean double, "
+    seed = spark.createDataFrame(rows, names + "last_year int, last_accidents long, recent array<long>, last_growth double")
+    out = fc.recursive_forecast(seed, fc.FixedLinearPredictor(), 3, 0.0, 2019, start_year=2024).collect()
+    found = {(r["region"], r["year"]): r["forecast_accidents"] for r in out}
+    for region, history in {"A": [10, 20, 40], "B": [7]}.items():
+        assert [found[region, y] for y in (2024, 2025, 2026)] == _python_forecast(history, 3)
