@@ -43,3 +43,11 @@ def test_profile_counts_every_column(spark, small_dir):
     assert prof[0]["column_name"] == "row_id" and prof[0]["data_type"] == "bigint"
     assert all(p["non_null"] <= p["rows"] for p in prof)
     assert prof[0]["non_null"] == prof[0]["rows"]
+
+
+def test_rows_sharing_keys_are_found_without_joining_the_whole_table(spark):
+    rows = [(1, "A", 2020), (2, "A", 2020), (3, "A", 2021), (4, None, 2020), (5, None, 2020), (6, "B", None), (7, "B", None)]
+    fact = spark.createDataFrame(rows, "id long, state_name string, accident_year int")
+    shared = ex.sharing_rows(fact, ["state_name", "accident_year"])
+    assert sorted(r["id"] for r in shared.collect()) == [1, 2]
+    assert ex.sharing_rows(fact, ["id"]).count() == 0
