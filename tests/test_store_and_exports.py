@@ -51,3 +51,11 @@ def test_rows_sharing_keys_are_found_without_joining_the_whole_table(spark):
     shared = ex.sharing_rows(fact, ["state_name", "accident_year"])
     assert sorted(r["id"] for r in shared.collect()) == [1, 2]
     assert ex.sharing_rows(fact, ["id"]).count() == 0
+
+
+def test_export_cleans_the_sheet_once(spark, small_dir, tmp_path, monkeypatch):
+    calls = []
+    tables = jobs._tables
+    monkeypatch.setattr(jobs, "_tables", lambda *args: calls.append(args) or tables(*args))
+    assert jobs.csv_export(spark, small_dir, str(tmp_path / "out")).count() > 0
+    assert len(calls) == 1
